@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roamsettle.operators import attainment
 from roamsettle.operators import deals as deal_ops
 from roamsettle.operators import matching, store, usage, validation, volumes
 from roamsettle.plans.settlement import Settlement
@@ -386,3 +387,41 @@ def distinct_subscribers(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_subscribers_approx(spark: SparkSession, folder: str) -> DataFrame:
     return volumes.distinct_subscribers_approx(_monthly(spark, folder), read_table(spark, folder, "subscriber_links"))
+
+
+# ---------------------------------------------------------------- attainment
+
+
+def _valid_and_monthly(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    s = Settlement(spark, folder)
+    return s.valid_deals, s.monthly
+
+
+def effective_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Every tier rate of every valid deal restated per minute, SMS or MB."""
+    return attainment.effective_rate(Settlement(spark, folder).valid_deals)
+
+
+def tier_attainment(spark: SparkSession, folder: str) -> DataFrame:
+    """Volume achieved, tier reached and volume per tier of every inbound rate."""
+    return attainment.tier_attainment(*_valid_and_monthly(spark, folder))
+
+
+def financial_commitment_attainment(spark: SparkSession, folder: str) -> DataFrame:
+    """Amount achieved and whether it is met, per financial commitment."""
+    return attainment.financial_commitment_attainment(*_valid_and_monthly(spark, folder))
+
+
+def volume_commitment_attainment(spark: SparkSession, folder: str) -> DataFrame:
+    """Volume achieved in the committed unit, per volume commitment."""
+    return attainment.volume_commitment_attainment(*_valid_and_monthly(spark, folder))
+
+
+def tap_charges(spark: SparkSession, folder: str) -> DataFrame:
+    """Paid and chargeable amounts per TAP rate."""
+    return attainment.tap_charges(*_valid_and_monthly(spark, folder))
+
+
+def enhanced_deal(spark: SparkSession, folder: str) -> DataFrame:
+    """Each valid deal's inbound terms with attainment figures nested in."""
+    return attainment.enhanced_deal(*_valid_and_monthly(spark, folder))
