@@ -290,3 +290,34 @@ def file_retract_plan(retracted: DataFrame, ledger: DataFrame, monthly: DataFram
         "subscriber_links": new_links.select("uuid", "daily_uuid", "monthly_uuid", "imsi"),
         "affected": affected,
     }
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for
+# the table-maintenance reports; the tests compare the jobs with it.
+
+REFERENTIAL_CHECK_SQL = """
+SELECT 'file_ledger' AS "table", uuid, 'duplicate_key' AS problem, count(*) AS "rows"
+FROM file_ledger GROUP BY uuid HAVING count(*) > 1
+UNION ALL SELECT 'monthly_facts', uuid, 'duplicate_key', count(*) FROM monthly_facts GROUP BY uuid HAVING count(*) > 1
+UNION ALL SELECT 'daily_facts', uuid, 'duplicate_key', count(*) FROM daily_facts GROUP BY uuid HAVING count(*) > 1
+UNION ALL SELECT 'subscriber_links', uuid, 'duplicate_key', count(*) FROM subscriber_links GROUP BY uuid HAVING count(*) > 1
+UNION ALL SELECT 'monthly_facts', uuid, 'missing_parent:file_uuid', count(*) FROM monthly_facts
+    WHERE file_uuid NOT IN (SELECT uuid FROM file_ledger) GROUP BY uuid
+UNION ALL SELECT 'daily_facts', uuid, 'missing_parent:file_uuid', count(*) FROM daily_facts
+    WHERE file_uuid NOT IN (SELECT uuid FROM file_ledger) GROUP BY uuid
+UNION ALL SELECT 'subscriber_links', uuid, 'missing_parent:monthly_uuid', count(*) FROM subscriber_links
+    WHERE monthly_uuid IS NOT NULL AND monthly_uuid NOT IN (SELECT uuid FROM monthly_facts) GROUP BY uuid
+UNION ALL SELECT 'subscriber_links', uuid, 'missing_parent:daily_uuid', count(*) FROM subscriber_links
+    WHERE daily_uuid IS NOT NULL AND daily_uuid NOT IN (SELECT uuid FROM daily_facts) GROUP BY uuid
+"""
+
+FILE_RETRACT_SQL = """
+WITH r AS (SELECT uuid FROM file_ledger WHERE org_name IS NULL),
+gm AS (SELECT uuid FROM monthly_facts WHERE file_uuid IN (SELECT uuid FROM r)),
+gd AS (SELECT uuid FROM daily_facts WHERE file_uuid IN (SELECT uuid FROM r))
+SELECT 'file_ledger' AS "table", uuid, 'deleted' AS action FROM file_ledger WHERE uuid IN (SELECT uuid FROM r)
+UNION SELECT 'monthly_facts', uuid, 'deleted' FROM gm
+UNION SELECT 'daily_facts', uuid, 'deleted' FROM gd
+UNION SELECT 'subscriber_links', uuid, 'nulled' FROM subscriber_links
+    WHERE monthly_uuid IN (SELECT uuid FROM gm) OR daily_uuid IN (SELECT uuid FROM gd)
+"""

@@ -109,3 +109,58 @@ def distinct_subscribers_approx(monthly: DataFrame, links: DataFrame, rsd: float
         .groupBy("hpmn", "vpmn", "date")
         .agg(F.approx_count_distinct("imsi", rsd).alias("subscribers"))
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the volume reports return; the tests compare the jobs with it.
+
+_DISTINCT_CONTRACTED = "(SELECT DISTINCT * FROM monthly_facts) WHERE contract_uuid IS NOT NULL"
+
+
+def _by_ref_sql(ref: str) -> str:
+    return (f'SELECT contract_uuid, {ref}, sum(volume) AS volume, count(*) AS "rows" '
+            f"FROM {_DISTINCT_CONTRACTED} AND {ref} IS NOT NULL GROUP BY contract_uuid, {ref}")
+
+
+VOLUME_BY_RATE_SQL = _by_ref_sql("service_uuid")
+VOLUME_BY_COMMITMENT_SQL = _by_ref_sql("commitment_uuid")
+VOLUME_BY_TAP_RATE_SQL = _by_ref_sql("tap_uuid")
+
+VOLUME_UNCONTRACTED_SQL = f"""
+SELECT contract_uuid, service_type, sum(volume) AS volume, count(*) AS "rows"
+FROM {_DISTINCT_CONTRACTED} AND service_uuid IS NULL GROUP BY contract_uuid, service_type
+"""
+
+CONTRACT_VOLUME_REPORT_SQL = f"""
+SELECT contract_uuid, 'rate' AS kind, service_uuid AS ref, sum(volume) AS volume, count(*) AS "rows"
+FROM {_DISTINCT_CONTRACTED} AND service_uuid IS NOT NULL GROUP BY 1, 2, 3
+UNION ALL
+SELECT contract_uuid, 'commitment', commitment_uuid, sum(volume), count(*)
+FROM {_DISTINCT_CONTRACTED} AND commitment_uuid IS NOT NULL GROUP BY 1, 2, 3
+UNION ALL
+SELECT contract_uuid, 'tap_rate', tap_uuid, sum(volume), count(*)
+FROM {_DISTINCT_CONTRACTED} AND tap_uuid IS NOT NULL GROUP BY 1, 2, 3
+UNION ALL
+SELECT contract_uuid, 'uncontracted', service_type, sum(volume), count(*)
+FROM {_DISTINCT_CONTRACTED} AND service_uuid IS NULL GROUP BY 1, 2, 3
+"""
+
+PAIR_SERVICE_MONTHLY_TOTALS_SQL = """
+SELECT hpmn, vpmn, date, service_type, sum(volume) AS volume,
+       sum(charge_excluding_tax) AS charge_excluding_tax, count(*) AS "rows",
+       count(DISTINCT contract_uuid) AS contracts
+FROM (SELECT DISTINCT * FROM monthly_facts) GROUP BY hpmn, vpmn, date, service_type
+"""
+
+CONTRACT_RECORDS_SQL = """
+SELECT uuid, file_uuid, service_uuid, commitment_uuid, tap_uuid, service_rate_uuid, date, volume,
+       charge_excluding_tax, service_type, hpmn, vpmn, contract_uuid
+FROM monthly_facts WHERE contract_uuid IN (SELECT contract_uuid FROM deals)
+"""
+
+DISTINCT_SUBSCRIBERS_SQL = """
+SELECT m.hpmn, m.vpmn, m.date, count(DISTINCT trim(l.imsi)) AS subscribers
+FROM subscriber_links l
+JOIN (SELECT DISTINCT uuid, hpmn, vpmn, date FROM monthly_facts) m ON l.monthly_uuid = m.uuid
+GROUP BY m.hpmn, m.vpmn, m.date
+"""

@@ -201,3 +201,57 @@ def ledger_register(landed: DataFrame, feeds: DataFrame, ledger: DataFrame) -> D
     """The ledger rows a run adds: one per new content, none for contents
     already registered."""
     return ledger_additions(file_dedup(landed, feeds, ledger))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the intake jobs return; the tests compare the jobs with it.
+
+_ACCEPTED_SQL = """
+    SELECT DISTINCT l.path, l.arrived_at, l.name, l.org_name, l.length, sha256(l.content) AS sha_256_hash
+    FROM landed_files l JOIN feeds f ON l.org_name = f.org_name
+    WHERE l.length > 0 AND lower(l.name) LIKE '%.csv' AND regexp_full_match(l.name, f.file_pattern)
+"""
+
+FILE_FINGERPRINT_SQL = """
+SELECT path, arrived_at, min(sha256(content)) AS sha_256_hash
+FROM landed_files GROUP BY path, arrived_at
+"""
+
+FILE_DISCOVERY_SQL = f"""
+SELECT path, arrived_at, min(name) AS name, min(org_name) AS org_name, min(length) AS length
+FROM ({_ACCEPTED_SQL}) GROUP BY path, arrived_at
+"""
+
+FILE_DEDUP_SQL = f"""
+WITH ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY sha_256_hash ORDER BY arrived_at, path) AS rn
+    FROM ({_ACCEPTED_SQL})
+)
+SELECT sha_256_hash, path, arrived_at, org_name FROM ranked
+WHERE rn = 1 AND sha_256_hash NOT IN (SELECT sha_256_hash FROM file_ledger)
+"""
+
+DUPLICATE_FILES_SQL = f"""
+WITH ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY sha_256_hash ORDER BY arrived_at, path) AS rn
+    FROM ({_ACCEPTED_SQL})
+), registered AS (SELECT DISTINCT sha_256_hash FROM file_ledger)
+SELECT r.path, r.arrived_at, r.sha_256_hash,
+       CASE WHEN g.sha_256_hash IS NOT NULL THEN 'ledger' ELSE 'earlier' END AS reason,
+       CASE WHEN g.sha_256_hash IS NOT NULL THEN NULL ELSE k.path END AS kept_path
+FROM ranked r
+JOIN ranked k ON k.sha_256_hash = r.sha_256_hash AND k.rn = 1
+LEFT JOIN registered g ON g.sha_256_hash = r.sha_256_hash
+WHERE g.sha_256_hash IS NOT NULL OR r.rn > 1
+"""
+
+LEDGER_LOOKUP_SQL = f"""
+WITH first_uuid AS (
+    SELECT sha_256_hash, uuid AS file_uuid FROM (
+        SELECT *, row_number() OVER (PARTITION BY sha_256_hash ORDER BY uploaded_at, uuid) AS rn
+        FROM file_ledger) WHERE rn = 1
+)
+SELECT a.path, a.arrived_at, a.sha_256_hash, f.file_uuid
+FROM (SELECT DISTINCT path, arrived_at, sha_256_hash FROM ({_ACCEPTED_SQL})) a
+LEFT JOIN first_uuid f ON f.sha_256_hash = a.sha_256_hash
+"""
