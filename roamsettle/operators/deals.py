@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roamsettle.functions.columns import lenient_double, uuid_from_text
+from roamsettle.functions.memo import per_session
 
 DIRECTIONS = ["inbound", "outbound", "client_to_partner", "partner_to_client"]
 KINDS = ["iot_rates", "commitments", "tap_rates"]
@@ -242,18 +243,10 @@ def distinct_deals(deals: DataFrame) -> DataFrame:
     )
 
 
-def parse_deals(deals: DataFrame) -> DataFrame:
-    """Parse every distinct deal into a typed row.
-
-    ``parsed`` is false for text that is not a JSON object, a required field
-    that is absent or null, an unreadable number, boolean or identifier, or
-    an unknown union tag. Typed columns are null for unparsed deals.
-    """
-    d = distinct_deals(deals)
-    doc = F.from_json(F.col("deal_json"), DOCUMENT_SCHEMA)
-    d = d.select("*", F.json_object_keys("deal_json").alias("_keys"), doc.alias("_doc"))
-    raw_dirs = {k: F.col("_doc")[k] for k in DIRECTIONS}
-    d = d.select("*", *[F.from_json(raw_dirs[k], DIRECTION_SCHEMA).alias(f"_d_{k}") for k in DIRECTIONS])
+@per_session
+def _validity() -> Column:
+    """Whether a document parses, over the columns ``_keys``, ``_doc`` and
+    ``_d_<direction>`` of ``parse_deals``."""
     doc = F.col("_doc")
     period = doc["contract_period"]
     start = period["start_period"].try_cast("timestamp")
@@ -272,24 +265,29 @@ def parse_deals(deals: DataFrame) -> DataFrame:
         & doc["addendums"].isNotNull() & add_ok
     )
     for k in DIRECTIONS:
-        ok = ok & _direction_ok(raw_dirs[k], F.col(f"_d_{k}"))
-    # The validity flag is computed once in its own projection; the typed
-    # columns below refer to it instead of repeating the whole expression.
-    d = d.withColumn("parsed", F.coalesce(ok, F.lit(False)))
+        ok = ok & _direction_ok(doc[k], F.col(f"_d_{k}"))
+    return F.coalesce(ok, F.lit(False))
+
+
+@per_session
+def _typed_columns() -> tuple[Column, ...]:
+    """The typed projection of ``parse_deals`` after ``parsed`` is known."""
+    doc = F.col("_doc")
+    period = doc["contract_period"]
     parsed = F.col("parsed")
     cid = F.col("contract_uuid")
-    typed = {
-        k: F.when(parsed & raw_dirs[k].isNotNull(), _typed_direction(k, F.col(f"_d_{k}"), cid))
+    template = doc["contract_template_uuid"]
+    typed = [
+        F.when(parsed & doc[k].isNotNull(), _typed_direction(k, F.col(f"_d_{k}"), cid)).alias(k)
         for k in DIRECTIONS
-    }
-    return d.select(
-        "contract_uuid", "hpmn", "vpmn", "updated_at",
-        parsed,
+    ]
+    return (
+        F.col("contract_uuid"), F.col("hpmn"), F.col("vpmn"), F.col("updated_at"), parsed,
         F.when(parsed, F.coalesce(doc["deal_type"], F.lit("AA12"))).alias("deal_type"),
         F.when(parsed, doc["deal_type"].isNull()).alias("deal_type_defaulted"),
         F.when(parsed, doc["laterality"]).alias("laterality"),
-        F.when(parsed, start).alias("start_period"),
-        F.when(parsed, end).alias("end_period"),
+        F.when(parsed, period["start_period"].try_cast("timestamp")).alias("start_period"),
+        F.when(parsed, period["end_period"].try_cast("timestamp")).alias("end_period"),
         F.when(parsed, period["start_period"]).alias("start_text"),
         F.when(parsed, period["end_period"]).alias("end_text"),
         F.when(parsed, doc["client_uuid"]).alias("client_uuid"),
@@ -297,10 +295,27 @@ def parse_deals(deals: DataFrame) -> DataFrame:
         F.when(parsed, template).alias("contract_template_uuid"),
         F.when(parsed, doc["direction"]).alias("direction"),
         F.when(parsed, doc["addendums"]).alias("addendums"),
-        *[typed[k].alias(k) for k in DIRECTIONS],
+        *typed,
     )
 
 
+def parse_deals(deals: DataFrame) -> DataFrame:
+    """Parse every distinct deal into a typed row.
+
+    ``parsed`` is false for text that is not a JSON object, a required field
+    that is absent or null, an unreadable number, boolean or identifier, or
+    an unknown union tag. Typed columns are null for unparsed deals.
+    """
+    d = distinct_deals(deals)
+    d = d.select("*", F.json_object_keys("deal_json").alias("_keys"),
+                 F.from_json(F.col("deal_json"), DOCUMENT_SCHEMA).alias("_doc"))
+    d = d.select("*", *[F.from_json(F.col("_doc")[k], DIRECTION_SCHEMA).alias(f"_d_{k}") for k in DIRECTIONS])
+    # The validity flag is computed once in its own projection; the typed
+    # columns refer to it instead of repeating the whole expression.
+    d = d.withColumn("parsed", _validity())
+    return d.select(*_typed_columns())
+
+
 def deal_parse(deals: DataFrame) -> DataFrame:
     return parse_deals(deals).select(
         "contract_uuid", "parsed", "deal_type", "laterality", "start_period", "end_period",
@@ -310,7 +325,11 @@ def deal_parse(deals: DataFrame) -> DataFrame:
 def deal_defaults(parsed: DataFrame) -> DataFrame:
     """Every place a default applies: deal type, TAP tax per direction and
     the identifier of every rate, commitment, service rate and TAP rate."""
-    p = parsed.where("parsed")
+    return parsed.where("parsed").select("contract_uuid", F.inline(_default_entries()))
+
+
+@per_session
+def _default_entries() -> Column:
     entry = "struct<path:string,field:string,value:string,defaulted:boolean>"
 
     def e(path: Column, field: str, value: Column, defaulted: Column) -> Column:
@@ -340,7 +359,7 @@ def deal_defaults(parsed: DataFrame) -> DataFrame:
             ents.append(F.transform(d[kind], term_entries(k, kind)))
         ents.append(F.flatten(F.transform(d["commitments"], commitment_entries(k))))
         parts.append(F.when(d.isNotNull(), F.concat(*ents)).otherwise(F.array().cast(f"array<{entry}>")))
-    return p.select("contract_uuid", F.inline(F.concat(*parts)))
+    return F.concat(*parts)
 
 
 def _destinations(d: Column, kind: str, service: Column) -> Column:
@@ -375,14 +394,18 @@ def destination_lists(d: Column) -> Column:
 
 
 def service_destinations(parsed: DataFrame) -> DataFrame:
-    p = parsed.where("parsed")
+    return parsed.where("parsed").select("contract_uuid", F.inline(_destination_entries()))
+
+
+@per_session
+def _destination_entries() -> Column:
     def tagged(k: str):
         return lambda x: F.struct(F.lit(k).alias("direction"), x["kind"].alias("kind"),
                                   x["service"].alias("service"), x["destinations"].alias("destinations"))
 
     empty = F.array().cast("array<struct<kind:string,service:string,destinations:array<string>>>")
     per_dir = [F.transform(F.coalesce(destination_lists(F.col(k)), empty), tagged(k)) for k in DIRECTIONS]
-    return p.select("contract_uuid", F.inline(F.concat(*per_dir)))
+    return F.concat(*per_dir)
 
 
 def _rate_uuids(d: Column) -> Column:
@@ -441,6 +464,11 @@ TERM_STRUCT = ("struct<kind:string,term_pos:int,sr_pos:int,term_uuid:string,serv
 def inbound_terms(valid: DataFrame) -> DataFrame:
     """One row per inbound negotiated rate, TAP rate and commitment service
     rate of each valid deal, with list positions (``deal_terms_flatten``)."""
+    return matching_inbound(valid).select("contract_uuid", F.inline(_term_entries()))
+
+
+@per_session
+def _term_entries() -> Column:
     d = F.col("match_inbound")
 
     def term(kind: str, t: Column, i: Column, sr: Column | None = None, j: Column | None = None) -> Column:
@@ -459,5 +487,4 @@ def inbound_terms(valid: DataFrame) -> DataFrame:
     taps = F.transform(d["tap_rates"], lambda t, i: term("tap_rate", t, i))
     commits = F.flatten(F.transform(d["commitments"], lambda c, i: F.transform(
         c["service_rates"], lambda s, j: term("commitment", c, i, s, j))))
-    terms = F.when(d.isNotNull(), F.concat(rates, commits, taps)).otherwise(F.array().cast(f"array<{TERM_STRUCT}>"))
-    return matching_inbound(valid).select("contract_uuid", F.inline(terms))
+    return F.when(d.isNotNull(), F.concat(rates, commits, taps)).otherwise(F.array().cast(f"array<{TERM_STRUCT}>"))

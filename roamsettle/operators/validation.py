@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roamsettle.functions.columns import PMN_PATTERN
+from roamsettle.functions.memo import per_session
 from roamsettle.operators.deals import DIRECTIONS, _destinations, _services
 
 RULES = [f"V{i}" for i in range(1, 13)]
@@ -53,6 +54,7 @@ def _per_direction(build) -> Column:
     return F.concat(*[F.coalesce(build(k, F.col(k)), _empty()) for k in DIRECTIONS])
 
 
+@per_session
 def v1_party_codes() -> Column:
     def party(codes: Column, base: Column) -> Column:
         bad = F.transform(codes, lambda c, j: F.when(
@@ -79,6 +81,7 @@ def _tier_paths(k: str, d: Column, flag) -> Column:
             F.lit(f"{k}.iot_rates"), _idx(i), F.lit(".tiers"), _idx(j)))))))
 
 
+@per_session
 def v2_tier_threshold() -> Column:
     def bad(tiers, t, j):
         return ((t["threshold"].isNull() != t["threshold_type"].isNull())
@@ -86,6 +89,7 @@ def v2_tier_threshold() -> Column:
     return _per_direction(lambda k, d: _tier_paths(k, d, bad))
 
 
+@per_session
 def v3_tier_order() -> Column:
     def bad(tiers, t, j):
         prev = F.get(tiers, j - 1)["threshold"]
@@ -99,6 +103,7 @@ def v3_tier_order() -> Column:
     return _per_direction(build)
 
 
+@per_session
 def v4_volume_commitment() -> Column:
     def build(k: str, d: Column) -> Column:
         def bad(c: Column) -> Column:
@@ -110,6 +115,7 @@ def v4_volume_commitment() -> Column:
     return _per_direction(build)
 
 
+@per_session
 def v5_rate_uniqueness() -> Column:
     def build(k: str, d: Column) -> Column:
         return _nonnull(F.transform(_services(d, "iot_rates"), lambda s: F.when(
@@ -118,6 +124,7 @@ def v5_rate_uniqueness() -> Column:
     return _per_direction(build)
 
 
+@per_session
 def v6_tap_currency() -> Column:
     def build(k: str, d: Column) -> Column:
         return F.when(d.isNotNull() & (F.size(d["tap_rates"]) > 0) & d["tap_rate_currency_code"].isNull(),
@@ -140,14 +147,17 @@ def _coverage(kind: str) -> Column:
     return _per_direction(build)
 
 
+@per_session
 def v7_commitment_coverage() -> Column:
     return _coverage("commitments")
 
 
+@per_session
 def v8_tap_coverage() -> Column:
     return _coverage("tap_rates")
 
 
+@per_session
 def v9_contract_period() -> Column:
     no_zone = ~F.coalesce(F.col("start_text").rlike(ZONED), F.lit(False)) | ~F.coalesce(
         F.col("end_text").rlike(ZONED), F.lit(False))
@@ -155,6 +165,7 @@ def v9_contract_period() -> Column:
     return F.when(no_zone | reversed_, F.array(F.lit("contract_period"))).otherwise(_empty())
 
 
+@per_session
 def v10_addendum_owner() -> Column:
     return _nonnull(F.transform(F.col("addendums"), lambda a, i: F.when(
         ((a["addendum_type"] == "custom") & a["org_uuid"].isNull())
@@ -166,6 +177,7 @@ def _present(k: str) -> Column:
     return F.col(k).isNotNull()
 
 
+@per_session
 def v11_laterality() -> Column:
     any_dir = _present("inbound") | _present("outbound") | _present("client_to_partner") | _present("partner_to_client")
     pair = ((_present("inbound") & _present("outbound"))
@@ -175,6 +187,7 @@ def v11_laterality() -> Column:
     return F.when(bad, F.array(F.lit("laterality"))).otherwise(_empty())
 
 
+@per_session
 def v12_balanced_symmetry() -> Column:
     def balanced(d: Column) -> Column:
         return F.filter(d["iot_rates"], lambda r: r["model_type"] == "balanced")
@@ -231,11 +244,15 @@ def rule_violations(parsed: DataFrame, rule: str) -> DataFrame:
 def with_rules(parsed: DataFrame) -> DataFrame:
     """Add ``rules``: sorted distinct names of the rules a deal breaks
     ('parse' alone when it does not parse), and ``valid``."""
+    return parsed.withColumn("rules", _rules_column()).withColumn("valid", F.size(F.col("rules")) == 0)
+
+
+@per_session
+def _rules_column() -> Column:
     flagged = F.filter(
         F.array(*[F.when(F.size(RULE_BUILDERS[r]()) > 0, F.lit(r)) for r in RULES]),
         lambda x: x.isNotNull())
-    rules = F.when(F.col("parsed"), F.array_sort(flagged)).otherwise(F.array(F.lit("parse")))
-    return parsed.withColumn("rules", rules).withColumn("valid", F.size(F.col("rules")) == 0)
+    return F.when(F.col("parsed"), F.array_sort(flagged)).otherwise(F.array(F.lit("parse")))
 
 
 def deal_validation_report(parsed: DataFrame) -> DataFrame:

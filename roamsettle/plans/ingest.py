@@ -144,6 +144,7 @@ def run_batch(spark: SparkSession, folder: str, st: IngestStore, landed: DataFra
         return batch
     finally:
         new_files.unpersist()
+        plan.release()
 
 
 def new_store_root(spark: SparkSession, name: str) -> str:

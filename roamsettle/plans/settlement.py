@@ -9,12 +9,19 @@ and Spark can reuse the common exchanges.
 Typed deals are written to the session's checkpoint folder once per plan:
 their expressions are large, and cutting the lineage there keeps every later
 plan small. Deals are a small table next to the usage they govern.
+
+The long usage and the matchable usage feed several branches of one plan
+(reference months, contract lookup, key resolution, the join back, the
+rejects). They are persisted (memory, spilling to disk) so the reports are
+read and reshaped once; a lost executor's blocks are recomputed from lineage.
+``release()`` drops them when the plan is done.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +47,7 @@ class Settlement:
                  deal_status: DataFrame | None = None):
         self.spark = spark
         self._deal_status = deal_status
+        self._persisted: list[DataFrame] = []
         self.only_new = only_new
         self.folder = folder
         self.feed_names = feeds
@@ -47,6 +55,17 @@ class Settlement:
         self._ledger = ledger
         self._monthly = monthly
 
+    def _keep(self, df: DataFrame) -> DataFrame:
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._persisted.append(df)
+        return df
+
+    def release(self) -> None:
+        """Unpersist what this plan persisted."""
+        for df in self._persisted:
+            df.unpersist()
+        self._persisted.clear()
+
     # ------------------------------------------------------------ tables
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
@@ -95,7 +114,7 @@ class Settlement:
     @cached_property
     def usage(self) -> DataFrame:
         """Charged long usage with month and destination resolved."""
-        return usage.with_destination(usage.with_month(usage.charged(self.blocks)))
+        return self._keep(usage.with_destination(usage.with_month(usage.charged(self.blocks))))
 
     @cached_property
     def ledger_uuids(self) -> DataFrame:
@@ -103,10 +122,10 @@ class Settlement:
 
     @cached_property
     def file_uuids(self) -> DataFrame:
-        """``file_uuid`` of every kept content: its ledger uuid, or the one it
-        is registered under when new."""
+        """``file_uuid`` of every content with usage: its ledger uuid, or the
+        one it is registered under when new."""
         return (
-            self.kept.select("sha_256_hash").join(self.ledger_uuids, "sha_256_hash", "left")
+            self.usage.select("sha_256_hash").distinct().join(self.ledger_uuids, "sha_256_hash", "left")
             .select("sha_256_hash", F.coalesce(F.col("file_uuid"), landing.file_uuid_for(F.col("sha_256_hash")))
                     .alias("file_uuid"))
         )
@@ -149,7 +168,7 @@ class Settlement:
 
     @cached_property
     def eligible(self) -> DataFrame:
-        return matching.eligible_usage(self.usage, self.lookup)
+        return self._keep(matching.eligible_usage(self.usage, self.lookup))
 
     @cached_property
     def matched(self) -> DataFrame:
