@@ -425,3 +425,14 @@ def tap_charges(spark: SparkSession, folder: str) -> DataFrame:
 def enhanced_deal(spark: SparkSession, folder: str) -> DataFrame:
     """Each valid deal's inbound terms with attainment figures nested in."""
     return attainment.enhanced_deal(*_valid_and_monthly(spark, folder))
+
+
+def rejects_by_reason(spark: SparkSession, folder: str) -> DataFrame:
+    """Usage rows that cannot be stored, counted with their charged volume
+    per feed, usage month (null when unreadable) and reason: the data-quality
+    view of the intake."""
+    s = Settlement(spark, folder)
+    return (
+        s.rejects.groupBy("org_name", "month", "reason")
+        .agg(F.count("*").alias("rows"), F.sum("volume_charged").alias("volume_charged"))
+    )

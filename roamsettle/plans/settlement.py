@@ -114,7 +114,10 @@ class Settlement:
     @cached_property
     def usage(self) -> DataFrame:
         """Charged long usage with month and destination resolved."""
-        return self._keep(usage.with_destination(usage.with_month(usage.charged(self.blocks))))
+        u = usage.with_destination(usage.with_month(usage.charged(self.blocks)))
+        keep = ["sha_256_hash", "org_name", "path", "arrived_at", "row_pos", "block", "service_name",
+                *usage.LONG_COLUMNS, "month", "month_valid", "destination", "destination_valid"]
+        return self._keep(u.select(*keep))
 
     @cached_property
     def ledger_uuids(self) -> DataFrame:

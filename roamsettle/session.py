@@ -44,6 +44,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """
     current = spark.conf.get(CHECKPOINT_KEY, None)
     if current:
+        if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
+            spark.sparkContext.setCheckpointDir(current)
         return current
     folder = tempfile.mkdtemp(prefix="roamsettle-ckpt-")
     spark.conf.set(CHECKPOINT_KEY, folder)
