@@ -321,3 +321,26 @@ UNION SELECT 'daily_facts', uuid, 'deleted' FROM gd
 UNION SELECT 'subscriber_links', uuid, 'nulled' FROM subscriber_links
     WHERE monthly_uuid IN (SELECT uuid FROM gm) OR daily_uuid IN (SELECT uuid FROM gd)
 """
+
+_UUID_RE = "'[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}'"
+
+
+def _conform_sql(table: str, extra: list[str]) -> str:
+    checks = [f"CASE WHEN {c} IS NOT NULL AND NOT regexp_full_match({c}, {_UUID_RE}) THEN 'bad_uuid:{c}' END"
+              for c in IDS[table]]
+    checks += [f"CASE WHEN {c} IS NULL THEN 'missing:{c}' END" for c in REQUIRED[table]]
+    checks += extra
+    return (f"SELECT '{table}' AS \"table\", uuid, list_filter([{', '.join(checks)}], lambda x: x IS NOT NULL) AS v "
+            f"FROM {table}")
+
+
+RECORD_CONFORM_SQL = f"""
+WITH v AS (
+    {_conform_sql("file_ledger", ["CASE WHEN sha_256_hash IS NOT NULL AND NOT regexp_full_match(sha_256_hash, '[0-9a-f]{64}') THEN 'bad_hash' END"])}
+    UNION ALL {_conform_sql("monthly_facts", ["CASE WHEN date IS NOT NULL AND date <> date_trunc('month', date) THEN 'not_month_start' END"])}
+    UNION ALL {_conform_sql("daily_facts", [])}
+    UNION ALL {_conform_sql("subscriber_links", [])}
+)
+SELECT "table", uuid, list_sort(list_distinct(flatten(list(v)))) AS violations
+FROM v WHERE len(v) > 0 GROUP BY "table", uuid
+"""

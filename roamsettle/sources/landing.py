@@ -255,3 +255,19 @@ SELECT a.path, a.arrived_at, a.sha_256_hash, f.file_uuid
 FROM (SELECT DISTINCT path, arrived_at, sha_256_hash FROM ({_ACCEPTED_SQL})) a
 LEFT JOIN first_uuid f ON f.sha_256_hash = a.sha_256_hash
 """
+
+FILE_NAME_METADATA_SQL = f"""
+WITH found AS (
+    SELECT path, arrived_at, min(name) AS name, min(org_name) AS org_name
+    FROM ({_ACCEPTED_SQL}) GROUP BY path, arrived_at
+), parts AS (
+    SELECT d.path, d.arrived_at, d.name, f.home_pattern, f.visiting_pattern, f.pmn_code_length,
+           CASE WHEN f.owner_position < len(string_split(d.name, '_'))
+                THEN string_split(d.name, '_')[f.owner_position + 1] END AS owner_token
+    FROM found d JOIN feeds f ON d.org_name = f.org_name
+)
+SELECT path, arrived_at, owner_token, left(owner_token, pmn_code_length) AS owner_code,
+       CASE WHEN regexp_matches(name, home_pattern) THEN 'home'
+            WHEN regexp_matches(name, visiting_pattern) THEN 'visiting' ELSE 'unknown' END AS file_type
+FROM parts
+"""

@@ -28,6 +28,8 @@ CASES = {
     "distinct_subscribers": volumes.DISTINCT_SUBSCRIBERS_SQL,
     "referential_check": store.REFERENTIAL_CHECK_SQL,
     "file_retract": store.FILE_RETRACT_SQL,
+    "file_name_metadata": landing.FILE_NAME_METADATA_SQL,
+    "record_conform": store.RECORD_CONFORM_SQL,
 }
 
 
