@@ -36,15 +36,24 @@ def strip_ws(c: Column | str) -> Column:
     return F.regexp_replace(col_of(c), r"(?U)^\s+|\s+$", "")
 
 
+# White-space characters trimmed around numbers.
+NUMBER_PADDING = " \t\n\r\f\u000b\u00a0"
+
+
+def trim_padding(c: Column | str) -> Column:
+    """Trim white space around a number (a character-set trim, no regex)."""
+    return F.trim(col_of(c), F.lit(NUMBER_PADDING))
+
+
 def lenient_double(c: Column | str) -> Column:
     """Read text as a double; anything that is not a plain number gives null."""
-    t = strip_ws(c)
+    t = trim_padding(c)
     return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
 
 
 def lenient_int(c: Column | str) -> Column:
     """Read text as a 32-bit integer; other text or overflow gives null."""
-    t = strip_ws(c)
+    t = trim_padding(c)
     return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("int"))
 
 

@@ -84,6 +84,14 @@ def upsert_source(prepared: DataFrame, file_uuids: DataFrame) -> DataFrame:
     return prepared.where("accepted").join(file_uuids, "sha_256_hash")
 
 
+def touched_target(target: DataFrame, source: DataFrame) -> DataFrame:
+    """Target rows that can share a key with the source: those of the files
+    the source writes. The file set is small next to the fact table, so this
+    semi-join filters the target as it is scanned instead of shuffling all
+    of it."""
+    return target.join(source.select("file_uuid").distinct(), "file_uuid", "left_semi")
+
+
 def _target_by_key(target: DataFrame, key: list[str]) -> DataFrame:
     """Per target key the row with the smallest uuid (values included)."""
     cols = [c for c in MONTHLY_COLUMNS if c not in key]
@@ -119,7 +127,7 @@ def upsert_last(source: DataFrame, target: DataFrame, carry: list[str] | None =
     keyed = source.groupBy(*MONTHLY_KEY).agg(
         F.max_by(F.struct(*values), _order(["block", "row_pos"])).alias("s"))
     kept = keyed.select(*MONTHLY_KEY, "s.*")
-    t = _target_by_key(target, MONTHLY_KEY)
+    t = _target_by_key(touched_target(target, source), MONTHLY_KEY)
     j = kept.join(t, MONTHLY_KEY, "left")
     hit = F.col("target_uuid").isNotNull()
     return j.select(
@@ -135,7 +143,7 @@ def upsert_first(source: DataFrame, target: DataFrame) -> DataFrame:
     keyed = source.groupBy(*MONTHLY_KEY).agg(
         F.min_by(F.struct(*[c for c in UPSERT_COLUMNS if c not in MONTHLY_KEY]), _order(["block", "row_pos"])).alias("s"))
     kept = keyed.select(*MONTHLY_KEY, "s.*")
-    t = _target_by_key(target, MONTHLY_KEY)
+    t = _target_by_key(touched_target(target, source), MONTHLY_KEY)
     j = kept.join(t, MONTHLY_KEY, "left")
     hit = F.col("target_uuid").isNotNull()
     values = ["volume", "charge_excluding_tax", "contract_uuid", "service_uuid", "commitment_uuid",
@@ -160,7 +168,7 @@ def upsert_sum(source: DataFrame, target: DataFrame) -> DataFrame:
         F.max_by(F.struct("sha_256_hash", "service_rate_uuid", "contract_uuid"),
                  _order(["block", "row_pos"])).alias("s"),
     ).select(*key, "volume", "charge_excluding_tax", "s.*")
-    t = target.groupBy(*[F.col(k) for k in key]).agg(F.min("uuid").alias("target_uuid"))
+    t = touched_target(target, source).groupBy(*[F.col(k) for k in key]).agg(F.min("uuid").alias("target_uuid"))
     j = _null_safe_join(keyed, t, key)
     hit = F.col("target_uuid").isNotNull()
     return j.select(

@@ -22,7 +22,7 @@ from roamsettle.functions.columns import (
     ISO3_PATTERN, cell, first_present, lenient_double, lenient_int, month_start,
     service_type_of, strip_ws,
 )
-from roamsettle.sources.reports import explode_rows
+from roamsettle.sources.reports import explode_rows, once
 from roamsettle.sources.tables import broadcast_if_small
 
 # Default partner-code columns, tried in this order after the configured one.
@@ -67,19 +67,19 @@ def with_layout(files: DataFrame) -> DataFrame:
             _pos(h, m["volume_chargeable_col"]).alias("p_volc"),
         )
 
-    return files.select(
-        "*",
-        _pos(h, "call_type").alias("p_call"),
-        _pos(h, "country_iso3").alias("p_iso3"),
-        _pos(h, "country").alias("p_country"),
-        partner_col.alias("partner_column_used"),
-        _pos(h, partner_col).alias("p_partner"),
-        _pos(h, "callmonth").alias("p_month"),
-        _pos(h, "currency").alias("p_currency"),
-        _pos(h, called_col).alias("p_called"),
-        _pos(h, "no_imsi").alias("p_imsi"),
-        _pos(h, "_of_total_charge").alias("p_pct"),
-        F.coalesce(F.transform(maps, block), F.array()).alias("blocks"),
+    return once(
+        files,
+        p_call=_pos(h, "call_type"),
+        p_iso3=_pos(h, "country_iso3"),
+        p_country=_pos(h, "country"),
+        partner_column_used=partner_col,
+        p_partner=_pos(h, partner_col),
+        p_month=_pos(h, "callmonth"),
+        p_currency=_pos(h, "currency"),
+        p_called=_pos(h, called_col),
+        p_imsi=_pos(h, "no_imsi"),
+        p_pct=_pos(h, "_of_total_charge"),
+        blocks=F.coalesce(F.transform(maps, block), F.array()),
     )
 
 

@@ -34,33 +34,40 @@ def split_fields(line: Column) -> Column:
     return F.transform(raw, unquote)
 
 
+def once(df: DataFrame, **cols: Column) -> DataFrame:
+    """Add columns evaluated exactly once per row.
+
+    The optimizer inlines a projected expression into every later use, which
+    would redo a whole-file decode or a line split for each cell read. A
+    one-element generator is a boundary it does not collapse through, so the
+    values are computed once and later steps read them as plain columns.
+    """
+    packed = F.struct(*[c.alias(n) for n, c in cols.items()])
+    return df.select("*", F.inline(F.array(packed)))
+
+
 def with_lines(kept: DataFrame) -> DataFrame:
     """Add ``header_raw`` (raw header fields), ``header`` (normalised names)
     and ``data_lines`` (non-empty lines after the header, in file order) to
     each kept file row; the bytes are dropped."""
-    text = F.decode(F.col("content"), "UTF-8")
-    lines = F.split(text, r"\r?\n")
+    d = once(kept, _lines=F.split(F.decode(F.col("content"), "UTF-8"), r"\r?\n")).drop("content")
+    lines = F.col("_lines")
     header_line = F.get(lines, F.col("skip_rows"))
     after = F.slice(lines, F.col("skip_rows") + 2, F.greatest(F.size(lines), F.lit(1)))
-    raw = split_fields(header_line)
-    return (
-        kept.withColumn("_lines", lines)
-        .withColumn("header_raw", F.when(header_line.isNotNull(), raw))
-        .withColumn("header", F.transform(F.col("header_raw"), clean_header))
-        .withColumn("data_lines", F.filter(after, lambda x: x != ""))
-        .drop("_lines", "content")
-    )
+    d = once(d, header_raw=F.when(header_line.isNotNull(), split_fields(header_line)),
+             data_lines=F.filter(after, lambda x: x != "")).drop("_lines")
+    return once(d, header=F.transform(F.col("header_raw"), clean_header))
 
 
 def explode_rows(files: DataFrame) -> DataFrame:
     """One row per data line: ``row_pos`` (1-based among non-empty lines after
     the header) and ``fields`` (the split cells)."""
-    return (
+    rows = (
         files.select("*", F.posexplode("data_lines").alias("_pos", "_line"))
         .withColumn("row_pos", (F.col("_pos") + 1).cast("int"))
-        .withColumn("fields", split_fields(F.col("_line")))
-        .drop("_pos", "_line", "data_lines")
+        .drop("_pos", "data_lines")
     )
+    return once(rows, fields=split_fields(F.col("_line"))).drop("_line")
 
 
 def report_scan(files: DataFrame) -> DataFrame:
