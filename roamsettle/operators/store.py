@@ -300,7 +300,7 @@ def file_retract_plan(retracted: DataFrame, ledger: DataFrame, monthly: DataFram
     }
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) for
+# The same results stated in SQL (DuckDB, tables registered as views under their names) for
 # the table-maintenance reports; the tests compare the jobs with it.
 
 REFERENTIAL_CHECK_SQL = """

@@ -111,7 +111,7 @@ def distinct_subscribers_approx(monthly: DataFrame, links: DataFrame, rsd: float
     )
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) stating
+# The same results stated in SQL (DuckDB, tables registered as views under their names):
 # what the volume reports return; the tests compare the jobs with it.
 
 _DISTINCT_CONTRACTED = "(SELECT DISTINCT * FROM monthly_facts) WHERE contract_uuid IS NOT NULL"

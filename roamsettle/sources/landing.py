@@ -203,7 +203,7 @@ def ledger_register(landed: DataFrame, feeds: DataFrame, ledger: DataFrame) -> D
     return ledger_additions(file_dedup(landed, feeds, ledger))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) stating
+# The same results stated in SQL (DuckDB, tables registered as views under their names):
 # what the intake jobs return; the tests compare the jobs with it.
 
 _ACCEPTED_SQL = """
