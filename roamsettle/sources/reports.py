@@ -17,14 +17,16 @@ from pyspark.sql import functions as F
 
 from roamsettle.functions.columns import clean_header
 
-# One field after the start of the line or a comma: a quoted field with
-# doubled quotes inside, or a run of non-comma characters.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
+# One field after a comma: a quoted field with doubled quotes inside, or a run
+# of non-comma characters. Lines are matched with a comma put in front, so
+# every match consumes its comma and no field is ever an empty match (after
+# an empty match the matcher would skip a character and lose a field).
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
 
 def split_fields(line: Column) -> Column:
     """Split one CSV line into its field texts (quotes removed, unescaped)."""
-    raw = F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
 
     def unquote(x: Column) -> Column:
         quoted = x.startswith('"') & x.endswith('"') & (F.length(x) >= 2)

@@ -52,10 +52,11 @@ def test_month_start(spark):
 
 def test_split_fields(spark):
     # Made-up report lines for the test, with quoted commas and doubled quotes.
-    lines = ['a,b,,c', 'ITAX3,"Italy Mobile X3, Ltd",Italy', '"say ""hi""",x', '', 'a,', '"",z']
+    lines = ['a,b,,c', 'ITAX3,"Italy Mobile X3, Ltd",Italy', '"say ""hi""",x', '', 'a,', '"",z',
+             ',ITA,202302', ',,x,']
     got = one_col(spark, lines, split_fields)
     assert got == [["a", "b", "", "c"], ["ITAX3", "Italy Mobile X3, Ltd", "Italy"],
-                   ['say "hi"', "x"], [""], ["a", ""], ["", "z"]]
+                   ['say "hi"', "x"], [""], ["a", ""], ["", "z"], ["", "ITA", "202302"], ["", "", "x", ""]]
 
 
 def test_destination(spark):
