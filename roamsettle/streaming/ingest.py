@@ -28,7 +28,9 @@ def write_listing(spark: SparkSession, folder: str, listing_dir: str, appends: i
     files in arrival order, as a poller appending what it found would."""
     landed = read_table(spark, folder, "landed_files")
     secs = F.unix_timestamp("arrived_at").cast("double")
-    bounds = landed.select(secs.alias("t")).approxQuantile("t", [i / appends for i in range(1, appends)], 0.0)
+    # Approximate boundaries are enough: they only size the appends, and each
+    # append still holds a contiguous range of arrival times.
+    bounds = landed.select(secs.alias("t")).approxQuantile("t", [i / appends for i in range(1, appends)], 0.001)
     bucket = F.lit(0)
     for b in bounds:
         bucket = bucket + F.when(secs > F.lit(b), 1).otherwise(0)
