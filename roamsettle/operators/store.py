@@ -84,12 +84,12 @@ def upsert_source(prepared: DataFrame, file_uuids: DataFrame) -> DataFrame:
     return prepared.where("accepted").join(file_uuids, "sha_256_hash")
 
 
-def touched_target(target: DataFrame, source: DataFrame) -> DataFrame:
+def touched_target(target: DataFrame, files: DataFrame) -> DataFrame:
     """Target rows that can share a key with the source: those of the files
-    the source writes. The file set is small next to the fact table, so this
-    semi-join filters the target as it is scanned instead of shuffling all
-    of it."""
-    return target.join(source.select("file_uuid").distinct(), "file_uuid", "left_semi")
+    the source writes (``files(file_uuid)``). The file set is small next to
+    the fact table, so this semi-join filters the target as it is scanned
+    instead of shuffling all of it."""
+    return target.join(files.select("file_uuid").distinct(), "file_uuid", "left_semi")
 
 
 def _target_by_key(target: DataFrame, key: list[str]) -> DataFrame:
@@ -118,16 +118,19 @@ def _insert_uuid(key: list[str]) -> Column:
     return stable_uuid(F.lit("monthly"), *[F.col(k) for k in key])
 
 
-def upsert_last(source: DataFrame, target: DataFrame, carry: list[str] | None = None) -> DataFrame:
+def upsert_last(source: DataFrame, target: DataFrame, carry: list[str] | None = None,
+                files: DataFrame | None = None) -> DataFrame:
     """Insert or overwrite on the natural key; the last source row by
     (block, row_pos) wins; an update keeps the target row's uuid. ``carry``
-    names extra source columns kept from the winning row."""
+    names extra source columns kept from the winning row; ``files`` may give
+    the source's file identifiers when they are cheaper to read than the
+    source itself."""
     carry = carry or []
     values = [c for c in UPSERT_COLUMNS if c not in MONTHLY_KEY] + carry
     keyed = source.groupBy(*MONTHLY_KEY).agg(
         F.max_by(F.struct(*values), _order(["block", "row_pos"])).alias("s"))
     kept = keyed.select(*MONTHLY_KEY, "s.*")
-    t = _target_by_key(touched_target(target, source), MONTHLY_KEY)
+    t = _target_by_key(touched_target(target, source if files is None else files), MONTHLY_KEY)
     j = kept.join(t, MONTHLY_KEY, "left")
     hit = F.col("target_uuid").isNotNull()
     return j.select(
@@ -137,13 +140,13 @@ def upsert_last(source: DataFrame, target: DataFrame, carry: list[str] | None =
     )
 
 
-def upsert_first(source: DataFrame, target: DataFrame) -> DataFrame:
+def upsert_first(source: DataFrame, target: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Keep the first source row per natural key; an existing target row
     stays as it is (action 'kept')."""
     keyed = source.groupBy(*MONTHLY_KEY).agg(
         F.min_by(F.struct(*[c for c in UPSERT_COLUMNS if c not in MONTHLY_KEY]), _order(["block", "row_pos"])).alias("s"))
     kept = keyed.select(*MONTHLY_KEY, "s.*")
-    t = _target_by_key(touched_target(target, source), MONTHLY_KEY)
+    t = _target_by_key(touched_target(target, source if files is None else files), MONTHLY_KEY)
     j = kept.join(t, MONTHLY_KEY, "left")
     hit = F.col("target_uuid").isNotNull()
     values = ["volume", "charge_excluding_tax", "contract_uuid", "service_uuid", "commitment_uuid",
@@ -157,7 +160,7 @@ def upsert_first(source: DataFrame, target: DataFrame) -> DataFrame:
     ).select(*UPSERT_COLUMNS, "file_uuid", "action", "uuid")
 
 
-def upsert_sum(source: DataFrame, target: DataFrame) -> DataFrame:
+def upsert_sum(source: DataFrame, target: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Lossless upsert: term identifiers join the key (nulls equal) and
     volumes and charges sharing a key are added; the other values come from
     the last row by (block, row_pos)."""
@@ -168,7 +171,7 @@ def upsert_sum(source: DataFrame, target: DataFrame) -> DataFrame:
         F.max_by(F.struct("sha_256_hash", "service_rate_uuid", "contract_uuid"),
                  _order(["block", "row_pos"])).alias("s"),
     ).select(*key, "volume", "charge_excluding_tax", "s.*")
-    t = touched_target(target, source).groupBy(*[F.col(k) for k in key]).agg(F.min("uuid").alias("target_uuid"))
+    t = touched_target(target, source if files is None else files).groupBy(*[F.col(k) for k in key]).agg(F.min("uuid").alias("target_uuid"))
     j = _null_safe_join(keyed, t, key)
     hit = F.col("target_uuid").isNotNull()
     return j.select(

@@ -40,7 +40,7 @@ def added_rows(plan: Settlement, with_org: bool) -> DataFrame:
     content and key, so reruns agree."""
     src = plan.upsert_source()
     carry = ["org_name"] if with_org else []
-    out = store.upsert_last(src, plan.monthly, carry=carry)
+    out = store.upsert_last(src, plan.monthly, carry=carry, files=plan.file_uuids)
     return out.select(*ADDED_COLUMNS, *carry)
 
 

@@ -304,7 +304,8 @@ def usage_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def _upsert(spark: SparkSession, folder: str, how) -> DataFrame:
     s = Settlement(spark, folder)
-    return how(s.upsert_source(), s.table("monthly_facts")).select(*store.UPSERT_COLUMNS, "action", "uuid")
+    return how(s.upsert_source(), s.table("monthly_facts"), files=s.file_uuids).select(
+        *store.UPSERT_COLUMNS, "action", "uuid")
 
 
 def monthly_upsert(spark: SparkSession, folder: str) -> DataFrame:
