@@ -122,7 +122,10 @@ def financial_commitment_attainment(valid: DataFrame, monthly: DataFrame) -> Dat
         distinct_facts(monthly).where(F.col("contract_uuid").isNotNull() & F.col("commitment_uuid").isNotNull()
                                       & F.col("service_rate_uuid").isNotNull())
         .groupBy("contract_uuid", "commitment_uuid", "service_rate_uuid")
-        .agg(F.sum(F.col("volume").cast("decimal(24,8)")).alias("dvol"))
+        # The sum is narrowed back to 28 digits so that the product with the
+        # rate keeps 9 decimals (Spark cuts a product wider than 38 digits to
+        # 6 decimals).
+        .agg(F.sum(F.col("volume").cast("decimal(24,8)")).cast("decimal(28,8)").alias("dvol"))
     )
     amounts = (
         facts.join(rates, ["contract_uuid", "commitment_uuid", "service_rate_uuid"])
