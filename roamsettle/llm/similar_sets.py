@@ -13,7 +13,7 @@ other. The number of n-grams in which a set differs from the centre settles
 most pairs: if two sets are near enough to the centre they are similar. Any
 other similar pair agrees on an n-gram in which both differ from the centre, so
 those sets meet again in a smaller group for that n-gram, which holds half of
-the former group at most. Work and rows follow the number of differences, never
+the former group at most. Groups of a few sets are compared outright. Work and rows follow the number of differences, never
 the pairs of a group.
 """
 
@@ -34,7 +34,7 @@ from roamsettle.sources.tables import broadcast_if_small
 
 SEEN_SETS = 500_000     # set identities that a task remembers
 BROADCAST_IDS = 1_000_000   # up to so many documents' ids are sent to all tasks
-CENTRE_SETS = 25        # sets that decide on the centre of a group
+CENTRE_SETS = 25        # sets that decide on the centre of a group; no more are compared outright
 PARTS = 2           # partitions of a group, of which one may differ
 SEEDS = 12          # partitionings tried for sets that leave partitions empty
 
@@ -166,16 +166,40 @@ def _centres(members: DataFrame, sets: DataFrame) -> DataFrame:
             .mapInArrow(majority, "key bigint, centre array<bigint>"))
 
 
+def _links_of_group(group: pa.Table, percent: int) -> pa.Table:
+    """Links that connect the similar sets of one small group."""
+    held = group.column("shingles").combine_chunks()
+    nodes, sizes = group.column("node").to_pylist(), np.diff(held.offsets.to_numpy())
+    found, column = np.unique(held.flatten().to_numpy(), return_inverse=True)
+    holds = np.zeros((len(nodes), len(found)), np.float32)
+    holds[np.repeat(np.arange(len(nodes)), sizes), column] = 1
+    common = (holds @ holds.T).astype(np.int64)
+    similar = 100 * common >= percent * (sizes[:, None] + sizes[None] - common)
+    label, links = np.arange(len(nodes)), []
+    for i, j in np.argwhere(np.tril(similar, -1)).tolist():
+        if label[i] != label[j]:
+            links.append((nodes[i], nodes[j]))
+            label[label == label[i]] = label[j]
+    return pa.table({"a": pa.array([x[0] for x in links], pa.int64()), "b": pa.array([x[1] for x in links], pa.int64())})
+
+
 def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links that connect all similar sets among those that share a group:
-    ``members`` has the ``node`` of each set in the group ``key``."""
+    ``members`` has the ``node`` of each set in the group ``key``, and the
+    group's size ``n``."""
     links = members.select(F.col("node").alias("a"), F.col("node").alias("b")).where("false")
     own, centre, alone, shared = F.col("shingles"), F.col("centre"), F.lit(100 - percent), F.lit(100 + percent)
     while not members.isEmpty():
+        small = members.where(F.col("n") <= CENTRE_SETS).join(sets, "node").select("key", "node", "shingles")
+        links = links.union(stored(small.groupBy("key").applyInArrow(
+            lambda group: _links_of_group(group, percent), "a bigint, b bigint"), "small-links"))
+        large = members.where(F.col("n") > CENTRE_SETS).select("key", "node")
+        if large.isEmpty():
+            break
         # Sets x and y are similar if (100 + percent) * |x ^ y| <= (100 - percent) * (|x| + |y|),
         # which holds if their excesses over the centre add up to no more than 0.
         compared = stored(
-            members.join(_centres(members, sets), "key").join(sets, "node")
+            large.join(sets, "node").join(_centres(large, sets), "key")
             .withColumn("differing", F.concat(F.array_except(own, centre), F.array_except(centre, own)))
             .select("key", "node", (shared * F.size("differing") - alone * F.size(own)).alias("excess"),
                     # Similar sets that differ from the centre alike do so in one of the
@@ -194,7 +218,7 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                                              F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("who"))
                   .where("n > 1 and not settled")
                   .groupBy("n", "who").agg(F.min("key").alias("key")))  # groups of the same sets once
-        members = stored(smaller.join(groups, "key", "left_semi").select("key", "node"), "members")
+        members = stored(smaller.join(groups, "key").select("key", "node", "n"), "members")
     return links
 
 
@@ -221,8 +245,8 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     sets = stored(_sets(docs.join(broadcast_if_small(chosen, BROADCAST_IDS), "doc_id"), size)
                   .dropDuplicates(["node"]), "sets")
     met = connected_components(meetings.select(F.col("node").alias("a"), F.col("first").alias("b")))
-    members = stored(met.union(met.select("component", "component").distinct())
-                     .toDF("node", "key"), "members")
+    grouped = met.union(met.select("component", "component").distinct()).toDF("node", "key")
+    members = stored(grouped.join(grouped.groupBy("key").agg(F.count("*").alias("n")), "key"), "members")
     joined = connected_components(_links(members, sets, percent))
     # Few sets are similar to another; all others are groups of their own.
     named = worded.select("doc_id", "n_shingles", "node").join(joined, "node", "left").select(
