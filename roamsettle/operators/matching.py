@@ -86,7 +86,8 @@ def eligible_usage(usage: DataFrame, lookup: DataFrame) -> DataFrame:
     valid destination. Adds ``contract_uuid``."""
     found = lookup.where(F.col("contract_uuid").isNotNull()).select(
         "sha_256_hash", "home_pmn_code", "visitor_pmn_code", "contract_uuid")
-    dest_ok = ~F.col("service_type").isin(DESTINATION_SERVICES) | F.col("destination_valid")
+    needs_destination = F.coalesce(F.col("service_type").isin(DESTINATION_SERVICES), F.lit(False))
+    dest_ok = ~needs_destination | F.col("destination_valid")
     return (
         usage.where(has_codes() & F.col("month_valid"))
         .join(found, ["sha_256_hash", "home_pmn_code", "visitor_pmn_code"])

@@ -6,6 +6,7 @@ reason, the pairs without a contract, and last the ledger rows of the
 processed files. A failure before the ledger write leaves the files
 unregistered, so the next run retries them.
 
+The ledger write commits a batch: readers only see batches with ledger rows.
 Every write goes to a folder named by its batch id with mode overwrite, so
 replaying a batch replaces its own output instead of appending to it, and a
 batch ignores ledger rows that it wrote itself on an earlier attempt. The
@@ -19,7 +20,7 @@ Layout under a store root: ``file_ledger/batch=<id>``,
 
 from __future__ import annotations
 
-import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,7 @@ from roamsettle.sources import landing
 from roamsettle.sources.tables import read_table
 
 ADDED_COLUMNS = store.UPSERT_COLUMNS + ["uuid", "file_uuid"]
+LEDGER_SCHEMA = "uuid string, sha_256_hash string, uploaded_at timestamp, org_name string"
 STORE_TABLES = ("file_ledger", "monthly_facts", "usage_rejects", "contract_misses")
 
 
@@ -80,12 +82,19 @@ class IngestStore:
                 return self.spark.createDataFrame([], f"{schema}, batch string")
             raise
 
+    def committed(self, table: str, schema: str) -> DataFrame:
+        """Rows of the batches that have ledger rows. The ledger write commits
+        a batch: what an attempt left that stopped before it doesn't count, as
+        its files come again, maybe with others in another batch."""
+        done = self._written("file_ledger", LEDGER_SCHEMA).select("batch").distinct()
+        return self._written(table, schema).join(done, "batch", "left_semi")
+
     def ledger(self, before_batch: str | None = None) -> DataFrame:
         """Initial ledger plus rows registered by earlier batches (a batch
         never sees its own registrations, so a replay reprocesses its files)."""
         base = read_table(self.spark, self.folder, "file_ledger").select(
             "uuid", "sha_256_hash", "uploaded_at", "org_name")
-        added = self._written("file_ledger", "uuid string, sha_256_hash string, uploaded_at timestamp, org_name string")
+        added = self._written("file_ledger", LEDGER_SCHEMA)
         if before_batch is not None:
             added = added.where(F.col("batch") != before_batch)
         return base.unionByName(added.drop("batch"))
@@ -97,7 +106,7 @@ class IngestStore:
             ("contract_uuid", "string"), ("service_uuid", "string"), ("commitment_uuid", "string"),
             ("tap_uuid", "string"), ("service_rate_uuid", "string"), ("uuid", "string"),
             ("file_uuid", "string"), ("org_name", "string"), ("month", "string")])
-        return self._written("monthly_facts", schema)
+        return self.committed("monthly_facts", schema)
 
     def monthly(self, before_batch: str | None = None) -> DataFrame:
         base = read_table(self.spark, self.folder, "monthly_facts").select(*store.MONTHLY_COLUMNS)
@@ -144,17 +153,12 @@ def run_batch(spark: SparkSession, folder: str, st: IngestStore, landed: DataFra
         return batch
     finally:
         new_files.unpersist()
-        plan.release()
 
 
 def new_store_root(spark: SparkSession, name: str) -> str:
     """A fresh folder for an ingest store under the session's checkpoint
     folder (shared storage on a cluster)."""
-    base = checkpoint_dir(spark)
-    if "://" not in base:
-        os.makedirs(base, exist_ok=True)
-    import uuid as _uuid
-    return f"{base.rstrip('/')}/{name}-{_uuid.uuid4().hex}"
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
 def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:

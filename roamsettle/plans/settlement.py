@@ -10,24 +10,22 @@ Typed deals are written to the session's checkpoint folder once per plan:
 their expressions are large, and cutting the lineage there keeps every later
 plan small. Deals are a small table next to the usage they govern.
 
-The long usage and the matchable usage feed several branches of one plan
-(reference months, contract lookup, key resolution, the join back, the
-rejects). They are persisted (memory, spilling to disk) so the reports are
-read and reshaped once; a lost executor's blocks are recomputed from lineage.
-``release()`` drops them when the plan is done.
+The long usage feeds several branches of one plan (reference months, contract
+lookup, key resolution, the join back, the rejects). It is checkpointed once
+per plan, so the reports are read and reshaped once, a lost executor costs
+nothing, and the next plan sees files that have landed since.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamsettle.operators import deals as deal_ops
 from roamsettle.operators import matching, store, usage, validation
-from roamsettle.session import checkpoint_dir
+from roamsettle.session import checkpoint_dir, require_utc
 from roamsettle.sources import landing, reports
 from roamsettle.sources.tables import read_table
 
@@ -45,9 +43,9 @@ class Settlement:
                  landed: DataFrame | None = None, ledger: DataFrame | None = None,
                  monthly: DataFrame | None = None, only_new: bool = False,
                  deal_status: DataFrame | None = None):
+        require_utc(spark)
         self.spark = spark
         self._deal_status = deal_status
-        self._persisted: list[DataFrame] = []
         self.only_new = only_new
         self.folder = folder
         self.feed_names = feeds
@@ -55,17 +53,6 @@ class Settlement:
         self._ledger = ledger
         self._monthly = monthly
 
-    def _keep(self, df: DataFrame) -> DataFrame:
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        self._persisted.append(df)
-        return df
-
-    def release(self) -> None:
-        """Unpersist what this plan persisted."""
-        for df in self._persisted:
-            df.unpersist()
-        self._persisted.clear()
-
     # ------------------------------------------------------------ tables
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
@@ -117,7 +104,8 @@ class Settlement:
         u = usage.with_destination(usage.with_month(usage.charged(self.blocks)))
         keep = ["sha_256_hash", "org_name", "path", "arrived_at", "row_pos", "block", "service_name",
                 *usage.LONG_COLUMNS, "month", "month_valid", "destination", "destination_valid"]
-        return self._keep(u.select(*keep))
+        checkpoint_dir(self.spark)
+        return u.select(*keep).checkpoint()
 
     @cached_property
     def ledger_uuids(self) -> DataFrame:
@@ -171,7 +159,7 @@ class Settlement:
 
     @cached_property
     def eligible(self) -> DataFrame:
-        return self._keep(matching.eligible_usage(self.usage, self.lookup))
+        return matching.eligible_usage(self.usage, self.lookup)
 
     @cached_property
     def matched(self) -> DataFrame:

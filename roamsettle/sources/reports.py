@@ -51,8 +51,9 @@ def once(df: DataFrame, **cols: Column) -> DataFrame:
 def with_lines(kept: DataFrame) -> DataFrame:
     """Add ``header_raw`` (raw header fields), ``header`` (normalised names)
     and ``data_lines`` (non-empty lines after the header, in file order) to
-    each kept file row; the bytes are dropped."""
-    d = once(kept, _lines=F.split(F.decode(F.col("content"), "UTF-8"), r"\r?\n")).drop("content")
+    each kept file row; the bytes are dropped. Bytes that are not valid UTF-8
+    are read as replacement characters."""
+    d = once(kept, _lines=F.split(F.make_valid_utf8(F.col("content").cast("string")), r"\r?\n")).drop("content")
     lines = F.col("_lines")
     header_line = F.get(lines, F.col("skip_rows"))
     after = F.slice(lines, F.col("skip_rows") + 2, F.greatest(F.size(lines), F.lit(1)))

@@ -43,3 +43,16 @@ def test_stream_equals_batch_after_restarts(spark, small, tmp_path, batch_rows):
     assert added.groupBy("sha_256_hash").count().where("count > 1").count() == 0
     before = read_table(spark, small, "file_ledger").select("sha_256_hash")
     assert added.join(before, "sha_256_hash").count() == 0
+
+
+def test_retry_with_more_files_stores_rows_once(spark, small, tmp_path, batch_rows):
+    from roamsettle.sources.tables import read_table
+    st = ingest.IngestStore(spark, str(tmp_path / "store"), small)
+    landed = read_table(spark, small, "landed_files")
+    middle = landed.selectExpr("percentile_approx(unix_timestamp(arrived_at), 0.5) as t").first()["t"]
+    with pytest.raises(RuntimeError):
+        ingest.run_batch(spark, small, st, landed=landed.where(f"unix_timestamp(arrived_at) <= {middle}"),
+                         fail_before_ledger=True)
+    assert st.monthly_added().count() == 0
+    assert ingest.run_batch(spark, small, st) is not None
+    assert sorted(tuple(r) for r in st.monthly_added().select(*COLUMNS).collect()) == batch_rows
