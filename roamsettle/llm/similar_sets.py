@@ -33,7 +33,8 @@ from roamsettle.llm.shared import stored
 from roamsettle.sources.tables import broadcast_if_small
 
 SEEN_SETS = 500_000     # set identities that a task remembers
-BROADCAST_IDS = 1_000_000   # up to so many documents' ids are sent to all tasks
+BROADCAST_IDS = 1_000_000   # up to so many names of sets are sent to all tasks
+BROADCAST_CENTRES = 2_000   # and up to so many centres
 CENTRE_SETS = 25        # sets that decide on the centre of a group; no more are compared outright
 PARTS = 2           # partitions of a group, of which one may differ
 SEEDS = 12          # partitionings tried for sets that leave partitions empty
@@ -110,41 +111,57 @@ def _lists(values: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values.view(np.int64)))
 
 
+def _identities(hashes: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each set, which names it in all tables."""
+    total = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(mix(hashes ^ np.uint64(99)), out=total[1:])
+    return mix(total[ends[1:]] - total[ends[:-1]]).view(np.int64)
+
+
+def _named_sets(docs: DataFrame, size: int) -> DataFrame:
+    """Size and name (``node``) of every document's set."""
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                hashes, ends = distinct_windows(text_of(part, "text"), size)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array(np.diff(ends), pa.int64()), pa.array(_identities(hashes, ends))],
+                    ["doc_id", "n_shingles", "node"])
+
+    return docs.mapInArrow(name, "doc_id bigint, n_shingles bigint, node bigint")
+
+
 def _signed_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Size, identity (a 64-bit hash of its elements) and signatures of every
-    document's set. A task signs equal sets once, so that a large group of
-    copies doesn't fill the signatures' tables."""
+    """A row for every signature (``key``) of every set. A task signs equal
+    sets once, so that a large group of copies doesn't fill the tables."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
             for part in slices(batch, "text"):
                 hashes, ends = distinct_windows(text_of(part, "text"), size)
-                total = np.zeros(len(hashes) + 1, np.uint64)
-                np.cumsum(mix(hashes ^ np.uint64(99)), out=total[1:])
-                identity = mix(total[ends[1:]] - total[ends[:-1]]).view(np.int64)
-                new = np.zeros(len(identity), bool)
-                for i, own in enumerate(identity.tolist()):
+                nodes = _identities(hashes, ends)
+                new = np.zeros(len(nodes), bool)
+                for i, own in enumerate(nodes.tolist()):
                     new[i] = own not in seen
                     seen.add(own)
                 if len(seen) > SEEN_SETS:
                     seen.clear()
                 kept = np.repeat(new, np.diff(ends))
                 found, owner = signatures(hashes[kept], np.concatenate([[0], np.cumsum(kept)])[ends], percent)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(np.diff(ends), pa.int64()), pa.array(identity),
-                     _lists(found, np.searchsorted(owner, np.arange(len(ends))))],
-                    ["doc_id", "n_shingles", "node", "signatures"])
+                yield pa.RecordBatch.from_arrays([pa.array(nodes[owner]), pa.array(found.view(np.int64))], ["node", "key"])
 
-    return docs.mapInArrow(sign, "doc_id bigint, n_shingles bigint, node bigint, signatures array<bigint>")
+    return docs.mapInArrow(sign, "node bigint, key bigint")
 
 
 def _sets(docs: DataFrame, size: int) -> DataFrame:
-    """The n-grams of ``docs``, each named by its ``node``."""
+    """The n-grams of ``docs``, each named by its ``node``; of rows that repeat
+    a ``doc_id`` only those with that set."""
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                yield pa.RecordBatch.from_arrays([part.column(0), _lists(*distinct_windows(text_of(part, "text"), size))],
-                                                 ["node", "shingles"])
+                hashes, ends = distinct_windows(text_of(part, "text"), size)
+                out = pa.RecordBatch.from_arrays([part.column(0), _lists(hashes, ends)], ["node", "shingles"])
+                yield out.filter(pc.equal(part.column(0), pa.array(_identities(hashes, ends))))
 
     return docs.select("node", "text").mapInArrow(windows, "node bigint, shingles array<bigint>")
 
@@ -161,7 +178,8 @@ def _centres(members: DataFrame, sets: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(centres, pa.list_(pa.int64()))], ["key", "centre"])
 
     place = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64("node"), "node"))
-    return (members.withColumn("place", place).where(F.col("place") <= CENTRE_SETS).join(sets, "node")
+    chosen = members.withColumn("place", place).where(F.col("place") <= CENTRE_SETS).select("key", "node")
+    return (sets.join(broadcast_if_small(chosen, BROADCAST_IDS), "node")
             .groupBy("key").agg(F.collect_list("shingles").alias("held"))
             .mapInArrow(majority, "key bigint, centre array<bigint>"))
 
@@ -190,7 +208,9 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     links = members.select(F.col("node").alias("a"), F.col("node").alias("b")).where("false")
     own, centre, alone, shared = F.col("shingles"), F.col("centre"), F.lit(100 - percent), F.lit(100 + percent)
     while not members.isEmpty():
-        small = members.where(F.col("n") <= CENTRE_SETS).join(sets, "node").select("key", "node", "shingles")
+        # The members' names are small next to their n-grams, which so stay where they are.
+        small = sets.join(broadcast_if_small(members.where(F.col("n") <= CENTRE_SETS), BROADCAST_IDS), "node").select(
+            "key", "node", "shingles")
         links = links.union(stored(small.groupBy("key").applyInArrow(
             lambda group: _links_of_group(group, percent), "a bigint, b bigint"), "small-links"))
         large = members.where(F.col("n") > CENTRE_SETS).select("key", "node")
@@ -199,7 +219,8 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         # Sets x and y are similar if (100 + percent) * |x ^ y| <= (100 - percent) * (|x| + |y|),
         # which holds if their excesses over the centre add up to no more than 0.
         compared = stored(
-            large.join(sets, "node").join(_centres(large, sets), "key")
+            sets.join(broadcast_if_small(large, BROADCAST_IDS), "node")
+            .join(broadcast_if_small(stored(_centres(large, sets), "centres"), BROADCAST_CENTRES), "key")
             .withColumn("differing", F.concat(F.array_except(own, centre), F.array_except(centre, own)))
             .select("key", "node", (shared * F.size("differing") - alone * F.size(own)).alias("excess"),
                     # Similar sets that differ from the centre alike do so in one of the
@@ -234,26 +255,25 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     are compared one by one. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
-    signed = stored(_signed_sets(docs, size, percent), "signed")
+    named = stored(_named_sets(docs, size), "named")
     meetings = stored(
-        signed.select("node", F.explode("signatures").alias("key"))
+        _signed_sets(docs, size, percent)
         .select("node", F.min("node").over(Window.partitionBy("key")).alias("first"))
         .where("node <> first").distinct(), "meetings")
-    worded = signed.where("n_shingles > 0")
+    worded = named.where("n_shingles > 0")
     chosen = (worded.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
               .join(meetings.select("node").union(meetings.select("first")).distinct(), "node", "left_semi"))
-    sets = stored(_sets(docs.join(broadcast_if_small(chosen, BROADCAST_IDS), "doc_id"), size)
-                  .dropDuplicates(["node"]), "sets")
+    sets = stored(_sets(docs.join(broadcast_if_small(chosen, BROADCAST_IDS), "doc_id"), size), "sets")
     met = connected_components(meetings.select(F.col("node").alias("a"), F.col("first").alias("b")))
     grouped = met.union(met.select("component", "component").distinct()).toDF("node", "key")
     members = stored(grouped.join(grouped.groupBy("key").agg(F.count("*").alias("n")), "key"), "members")
     joined = connected_components(_links(members, sets, percent))
     # Few sets are similar to another; all others are groups of their own.
-    named = worded.select("doc_id", "n_shingles", "node").join(joined, "node", "left").select(
+    grouped = worded.join(joined, "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "node").alias("component"))
-    smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return (named.join(smallest, "component").select("doc_id", "n_shingles", "component_id")
-            .union(signed.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))))
+    smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return (grouped.join(smallest, "component").select("doc_id", "n_shingles", "component_id")
+            .union(named.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))))
 
 
 def keep_one_of_each(docs: DataFrame, groups: DataFrame) -> DataFrame:
