@@ -1,10 +1,11 @@
 """Token ids of whole texts, encoding every distinct word once per task.
 
 Both supported vocabularies (the JSON files of the ``tokenizers`` library)
-split a text into words before they merge bytes, so the ids of a text are the
-ids of its pieces in order wherever a single space separates two words.
-Natural text repeats its words, so pieces are encoded once and looked up.
-Texts in which a space touches other white space are encoded whole.
+split a text into words before they merge bytes. A space or line feed right
+before a word never belongs to what precedes it, nor does a full stop or comma
+to the letter before it, so the ids of a text are the ids of its pieces, cut at
+those places, in order. Natural text repeats its words, so pieces are encoded
+once and looked up.
 """
 
 from __future__ import annotations
@@ -14,13 +15,36 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-# Pieces remembered by one task; the memory is emptied when it is full.
-MEMORY_PIECES = 300_000
-# A space beside other white space, or anything the vocabularies treat as a
-# unit across spaces: such texts are not cut.
-UNCUT = r"\s\s|^\s|\s$|[^\S \n]|<\|"
+from roamsettle.llm.arrays import string_bytes
+
+# Pieces and ids remembered by one task; the memory is emptied beyond either.
+MEMORY_PIECES, MEMORY_IDS = 600_000, 8_000_000
+JOINED = 20         # pieces encoded in one call
+# Bytes after which a text may be cut before the white space: all but ASCII
+# white space, the first bytes of other white space, and "<", which starts the
+# names of special tokens.
+_OPENS_WORD = np.ones(256, bool)
+_OPENS_WORD[[*range(9, 14), *range(28, 33), 0xC2, 0xE1, 0xE2, 0xE3, ord("<")]] = False
+_LETTER = np.isin(np.arange(256), list(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"))
+_STOP = np.isin(np.arange(256), list(b".,;:!?"))
+
+
+def _pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Pieces of all texts in order, and the number of pieces of each; an
+    empty text has none."""
+    raw, ends = string_bytes(texts)
+    cut = np.zeros(len(raw) + 1, bool)
+    if len(raw):
+        cut[:-2] = ((raw[:-1] == 32) | (raw[:-1] == 10)) & _OPENS_WORD[raw[1:]]
+        cut[1:-1] |= _LETTER[raw[:-1]] & _STOP[raw[1:]]
+    # White space that ends a text is not followed by the next text's first word.
+    last = ends[1:][ends[1:] > 0] - 1
+    cut[last[~_STOP[raw[last]]]] = False
+    cut[ends] = True
+    starts = np.flatnonzero(cut)
+    pieces = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(raw))
+    return pieces, np.diff(np.searchsorted(starts, ends))
 
 
 class Encoder:
@@ -31,59 +55,56 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.mark, token = max(self.tokenizer.get_added_tokens_decoder().items())
+        self.mark_text = token.content
         self._forget()
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.ids, self.ends = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
-
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        self.ids, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def _encode(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all pieces and the number of ids of each. A special token
+        behind a piece ends it as the end of a text does."""
+        def ids(texts: list[str]) -> list[list[int]]:
+            return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+        marked = [self.mark_text.join([*pieces[i:i + JOINED], ""]) for i in range(0, len(pieces), JOINED)]
+        found = np.fromiter(chain.from_iterable(ids(marked)), np.int32)
+        marks = np.flatnonzero(found == self.mark)
+        if len(marks) == len(pieces):
+            return found[found != self.mark], np.diff(marks, prepend=-1) - 1
+        alone = ids(pieces)     # some piece names the special token itself
+        return np.fromiter(chain.from_iterable(alone), np.int32), np.array(list(map(len, alone)))
 
     def _places(self, pieces: list[str]) -> np.ndarray:
         """Indexes of pieces in the memory, encoding those not seen before."""
-        if len(self.known) + len(pieces) > MEMORY_PIECES:
+        if len(self.known) + len(pieces) > MEMORY_PIECES or len(self.ids) > MEMORY_IDS:
             self._forget()
-        known = self.known
+        known, ids, ends = self.known, [self.ids], [self.ends]
         new = [p for p in pieces if p not in known]
         for start in range(0, len(new), 5000):
             part = new[start:start + 5000]
-            coded = self._encode(part)
+            coded, lengths = self._encode(part)
             known.update(zip(part, range(len(known), len(known) + len(part))))
-            self.ids.append(np.fromiter(chain.from_iterable(coded), np.int32))
-            self.ends.append(self.ends[-1][-1] + np.cumsum(list(map(len, coded)), dtype=np.int64))
+            ids.append(coded)
+            ends.append(ends[-1][-1] + np.cumsum(lengths, dtype=np.int64))
+        self.ids, self.ends = np.concatenate(ids), np.concatenate(ends)
         return np.fromiter(map(known.__getitem__, pieces), np.int64, len(pieces))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each followed by ``end_id``, and the row offsets."""
-        whole = np.asarray(pc.match_substring_regex(texts, UNCUT))
-        cut = texts.filter(pa.array(~whole))
-        parts = pc.split_pattern(cut, " ")
-        first = np.zeros(len(parts.flatten()), bool)
-        offsets = parts.offsets.to_numpy().astype(np.int64)
-        offsets -= offsets[0]
-        first[offsets[:-1]] = True
-        pieces = pc.binary_join_element_wise(pa.array(np.where(first, "", " ").tolist(), pa.string()),
-                                             parts.flatten(), "").dictionary_encode()
-        place = self._places(pieces.dictionary.to_pylist())[pieces.indices.to_numpy()]
-        ids, ends = np.concatenate(self.ids), np.concatenate(self.ends)
-        self.ids, self.ends = [ids], [ends]
+        pieces, counts = _pieces(texts)
+        coded = pieces.dictionary_encode()
+        place = self._places(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
+        # The end id is one more piece, behind those in the memory.
+        ids, ends = np.append(self.ids, np.int32(end_id)), np.append(self.ends, len(self.ids) + 1)
+        last = np.cumsum(counts)
+        place = np.insert(place, last, len(ends) - 2)
         lengths = np.diff(ends)[place]
-        row_lengths = np.zeros(len(texts), np.int64)
-        row_lengths[~whole] = np.add.reduceat(lengths, offsets[:-1]) if len(offsets) > 1 else 0
-        others = {int(i): self._encode([texts[int(i)].as_py()])[0] for i in np.flatnonzero(whole)}
-        for i, own in others.items():
-            row_lengths[i] = len(own)
-        row_ends = np.concatenate([[0], np.cumsum(row_lengths + 1)])
-        out = np.full(row_ends[-1], end_id, np.int32)
-        free = np.ones(len(out), bool)
-        free[row_ends[1:] - 1] = False
-        for i, own in others.items():
-            out[row_ends[i]:row_ends[i + 1] - 1] = own
-            free[row_ends[i]:row_ends[i + 1]] = False
-        starts = np.cumsum(lengths) - lengths
-        out[free] = ids[np.arange(lengths.sum()) - np.repeat(starts - ends[place], lengths)]
-        return out, row_ends
+        stops = np.cumsum(lengths)
+        row_ends = np.concatenate([[0], stops[last + np.arange(len(last))]])
+        return ids[np.arange(row_ends[-1]) + np.repeat(ends[place + 1] - stops, lengths)], row_ends
 
 
 _ENCODERS: dict[str, Encoder] = {}
