@@ -7,7 +7,12 @@ two similar sets agree on a group but for one partition, and share one of the
 signatures that every set gives for each group and each subset of its
 partitions. Documents meet on shared signatures only.
 
-Documents connected by signatures form a group, and each is compared with the
+Many sets that meet share little more than one line. A sketch of each set, one
+bit for whether an odd number of its n-grams fall into a slot, shows at least
+how many n-grams two sets differ in and rules most of those meetings out. It is
+some fifty times smaller than the n-grams and never rules out a similar pair.
+
+Documents connected by the other meetings form a group, and each is compared with the
 group's centre, the n-grams that most of its sets hold, instead of with each
 other. The number of n-grams in which a set differs from the centre settles
 most pairs: if two sets are near enough to the centre they are similar. Any
@@ -32,6 +37,7 @@ from roamsettle.llm.components import connected_components
 from roamsettle.llm.shared import stored
 from roamsettle.sources.tables import broadcast_if_small
 
+SKETCHED_SETS = 256     # meetings of more sets are not looked at by sketches
 SEEN_SETS = 500_000     # set identities that a task remembers
 BROADCAST_IDS = 1_000_000   # up to so many names of sets are sent to all tasks
 BROADCAST_CENTRES = 2_000   # and up to so many centres
@@ -74,9 +80,9 @@ def signatures(hashes: np.ndarray, ends: np.ndarray, percent: int) -> tuple[np.n
         low = np.maximum(low, 0)
         most = (100 - percent) * (bands[low + 1] + bands[low + 2] - 2) // (100 + percent)
         groups = most // PARTS + 1
-        # As many groups more as sets of this size usually leave with an empty partition.
-        spare = (1.5 * groups * PARTS * np.exp(-bands[low] / (groups * PARTS))).astype(np.int64)
-        groups = groups + spare
+        # As many partitions more as sets of this size usually leave empty.
+        more = np.ceil(1.5 * groups * np.exp(-bands[low] / (groups * PARTS))).astype(np.int64)
+        groups, spare = groups + more, more * PARTS
         open_sets = np.flatnonzero(usable & (most > 0))
         for seed in range(SEEDS):
             if not len(open_sets):
@@ -118,17 +124,29 @@ def _identities(hashes: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return mix(total[ends[1:]] - total[ends[:-1]]).view(np.int64)
 
 
+def _parities(hashes: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Sketch of each set: a power of two of bits, one or two for each n-gram,
+    that tell whether an odd number of n-grams fall into a slot."""
+    sizes = np.diff(ends)
+    bits = np.maximum(8, 1 << np.ceil(np.log2(sizes + 1)).astype(np.int64))
+    base = np.concatenate([[0], np.cumsum(bits)])
+    slot = (mix(hashes ^ np.uint64(7)) & np.repeat(bits - 1, sizes).astype(np.uint64)).astype(np.int64)
+    odd = np.bincount(slot + np.repeat(base[:-1], sizes), minlength=base[-1]) & 1
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [
+        None, pa.py_buffer((base // 8).astype(np.int32)), pa.py_buffer(np.packbits(odd.astype(bool)))])
+
+
 def _named_sets(docs: DataFrame, size: int) -> DataFrame:
-    """Size and name (``node``) of every document's set."""
+    """Size, name (``node``) and sketch of every document's set."""
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 hashes, ends = distinct_windows(text_of(part, "text"), size)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(np.diff(ends), pa.int64()), pa.array(_identities(hashes, ends))],
-                    ["doc_id", "n_shingles", "node"])
+                    [part.column(0), pa.array(np.diff(ends), pa.int64()), pa.array(_identities(hashes, ends)),
+                     _parities(hashes, ends)], ["doc_id", "n_shingles", "node", "parity"])
 
-    return docs.mapInArrow(name, "doc_id bigint, n_shingles bigint, node bigint")
+    return docs.mapInArrow(name, "doc_id bigint, n_shingles bigint, node bigint, parity binary")
 
 
 def _signed_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -184,21 +202,55 @@ def _centres(members: DataFrame, sets: DataFrame) -> DataFrame:
             .mapInArrow(majority, "key bigint, centre array<bigint>"))
 
 
+def _connected(similar: np.ndarray) -> np.ndarray:
+    """The first row that each row of a symmetric matrix is connected with."""
+    label = np.arange(len(similar))
+    while True:
+        nearest = np.where(similar, label, label[:, None]).min(axis=1)
+        if (nearest == label).all():
+            return label
+        label = nearest
+
+
+def _near_meetings(meetings: DataFrame, named: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``-``b`` that connect all similar sets among those of each
+    meeting (``key``, ``node``), and few others."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            for held in batch.column(0):
+                nodes, sizes, parity = held.values.flatten()
+                nodes, sizes = nodes.to_numpy(), sizes.to_numpy()
+                raw = [np.frombuffer(p, np.uint8) for p in parity.to_pylist()]
+                width = min(map(len, raw))      # longer sketches fold to the shortest
+                raw = np.array([np.bitwise_xor.reduce(x.reshape(-1, width)) for x in raw])
+                differing = np.array([np.bitwise_count(raw ^ x).sum(axis=1, dtype=np.int64) for x in raw])
+                first = _connected((100 + percent) * differing <= (100 - percent) * (sizes[:, None] + sizes))
+                others = first != np.arange(len(first))
+                a.append(nodes[others])
+                b.append(nodes[first[others]])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
+
+    sized = meetings.join(meetings.groupBy("key").agg(F.count("*").alias("n"), F.min("node").alias("first")), "key")
+    sketches = named.groupBy("node").agg(F.min(F.struct("n_shingles", "parity")).alias("sketch"))
+    near = (sized.where(F.col("n") <= SKETCHED_SETS).select("key", "node").join(sketches, "node")
+            .groupBy("key").agg(F.collect_list(F.struct("node", "sketch.n_shingles", "sketch.parity")).alias("held"))
+            .select("held").mapInArrow(compare, "a bigint, b bigint"))
+    return near.union(sized.where(F.col("n") > SKETCHED_SETS).select("node", "first")).distinct()
+
+
 def _links_of_group(group: pa.Table, percent: int) -> pa.Table:
     """Links that connect the similar sets of one small group."""
     held = group.column("shingles").combine_chunks()
-    nodes, sizes = group.column("node").to_pylist(), np.diff(held.offsets.to_numpy())
+    nodes, sizes = group.column("node").to_numpy(), np.diff(held.offsets.to_numpy())
     found, column = np.unique(held.flatten().to_numpy(), return_inverse=True)
     holds = np.zeros((len(nodes), len(found)), np.float32)
     holds[np.repeat(np.arange(len(nodes)), sizes), column] = 1
     common = (holds @ holds.T).astype(np.int64)
     similar = 100 * common >= percent * (sizes[:, None] + sizes[None] - common)
-    label, links = np.arange(len(nodes)), []
-    for i, j in np.argwhere(np.tril(similar, -1)).tolist():
-        if label[i] != label[j]:
-            links.append((nodes[i], nodes[j]))
-            label[label == label[i]] = label[j]
-    return pa.table({"a": pa.array([x[0] for x in links], pa.int64()), "b": pa.array([x[1] for x in links], pa.int64())})
+    first = _connected(similar)
+    others = first != np.arange(len(first))
+    return pa.table({"a": pa.array(nodes[others]), "b": pa.array(nodes[first[others]])})
 
 
 def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -256,16 +308,19 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     named = stored(_named_sets(docs, size), "named")
+    worded = named.where("n_shingles > 0")
+    # Near copies share many signatures, so meetings of the same sets are taken once.
+    same = Window.partitionBy("key")
     meetings = stored(
         _signed_sets(docs, size, percent)
-        .select("node", F.min("node").over(Window.partitionBy("key")).alias("first"))
-        .where("node <> first").distinct(), "meetings")
-    worded = named.where("n_shingles > 0")
+        .select("node", F.min("node").over(same).alias("first"), F.max("node").over(same).alias("last"),
+                F.bit_xor(F.xxhash64("node")).over(same).alias("who"))
+        .where("first <> last").select("node", F.xxhash64("first", "last", "who").alias("key")).distinct(), "meetings")
+    met = connected_components(_near_meetings(meetings, worded, percent))
+    grouped = met.union(met.select("component", "component").distinct()).toDF("node", "key")
     chosen = (worded.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-              .join(meetings.select("node").union(meetings.select("first")).distinct(), "node", "left_semi"))
+              .join(grouped, "node", "left_semi"))
     sets = stored(_sets(docs.join(broadcast_if_small(chosen, BROADCAST_IDS), "doc_id"), size), "sets")
-    met = connected_components(meetings.select(F.col("node").alias("a"), F.col("first").alias("b")))
-    grouped = met.union(met.select("component", "component").distinct()).toDF("node", "key")
     members = stored(grouped.join(grouped.groupBy("key").agg(F.count("*").alias("n")), "key"), "members")
     joined = connected_components(_links(members, sets, percent))
     # Few sets are similar to another; all others are groups of their own.
