@@ -104,7 +104,9 @@ class Encoder:
         lengths = np.diff(ends)[place]
         stops = np.cumsum(lengths)
         row_ends = np.concatenate([[0], stops[last + np.arange(len(last))]])
-        return ids[np.arange(row_ends[-1]) + np.repeat(ends[place + 1] - stops, lengths)], row_ends
+        source = np.repeat((ends[place + 1] - stops).astype(np.int32), lengths)
+        source += np.arange(row_ends[-1], dtype=np.int32)
+        return ids[source], row_ends
 
 
 _ENCODERS: dict[str, Encoder] = {}

@@ -42,6 +42,17 @@ def test_encoder_equals_tokenizer(name):
         assert ids[a:b].tolist() == plain.encode(text, add_special_tokens=False).ids + [2]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_encoder_on_random_white_space(name):
+    chance = random.Random(5)
+    parts = ["a", "Word", " ", "  ", "\n", "\n\n", "\t", "\r\n", "\u00a0", "\u3000", "e\u0301", "'s", "...", "w.", ",", "<",
+             "<|endoftext|>", "<|startoftext|>", "|endoftext", "\u65e5\u672c", "12", "\x1c", "\x85", "\u2028", "\0"]
+    texts = ["".join(chance.choice(parts) for _ in range(chance.randrange(14))) for _ in range(5000)]
+    ids, ends = Encoder(os.path.join(os.environ["TOKENIZER_DIR"], name)).encode(pa.array(texts), 2)
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name)).encode_batch(texts, add_special_tokens=False)
+    assert [ids[a:b].tolist() for a, b in zip(ends[:-1], ends[1:])] == [e.ids + [2] for e in plain]
+
+
 def test_token_files_round_trip(spark, documents, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     token_files.write_token_files(documents, str(tmp_path / "ids"), path, 2)

@@ -70,3 +70,15 @@ def test_similar_sets_share_a_signature(percent):
             found, owner = similar_sets.signatures(np.concatenate([one, other]), np.array([0, len(one), len(one) + len(other)]), percent)
             if most:
                 assert set(found[owner == 0]) & set(found[owner == 1])
+
+
+def test_sketches_differ_in_no_more_than_the_sets():
+    chance = np.random.RandomState(2)
+    for n in [1, 3, 7, 8, 60, 300, 1000]:
+        one = np.unique(chance.randint(1, 1 << 60, n).astype(np.uint64))
+        other = np.union1d(one[chance.rand(len(one)) < 0.8], chance.randint(1, 1 << 60, n // 3 + 1).astype(np.uint64))
+        sketches = similar_sets._parities(np.concatenate([one, other]), np.array([0, len(one), len(one) + len(other)]))
+        raw = [np.frombuffer(x, np.uint8) for x in sketches.to_pylist()]
+        width = min(map(len, raw))
+        a, b = [np.bitwise_xor.reduce(x.reshape(-1, width)) for x in raw]
+        assert np.bitwise_count(a ^ b).sum() <= len(np.setxor1d(one, other))
