@@ -1,50 +1,75 @@
 """Finding benchmark passages in training documents by spaced seeds.
 
 A seed hashes some words of a span and ignores the others, by a fixed mask, so
-passages with replaced words still share seeds. Seeds of all documents are
+passages with replaced words still share seeds. The masks are chosen so that no
+allowed choice of replaced words touches all of them. Seeds of all documents are
 joined with those of the benchmark; around each hit the two texts are then laid
 side by side and their equal words counted. DataFrame functions only.
 """
 
 from __future__ import annotations
 
+from functools import lru_cache
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roamsettle.sources.tables import broadcast_if_small
 
-# Word offsets that a seed compares; the gaps may hold anything.
-MASKS = ((0, 1, 3, 4, 7), (0, 2, 3, 5, 6))
-SPAN = 1 + max(max(mask) for mask in MASKS)
+SEED_WORDS = 5              # words that a seed compares; fewer if a short item has fewer equal ones
 OVERLAP_WORDS = 13          # words looked at around a hit; a shorter item counts whole
 EQUAL_PERCENT = 75          # of these must be equal
 BROADCAST_SEEDS = 2_000_000  # up to so many benchmark seeds are sent to all tasks
 
 
+@lru_cache
+def masks(length: int) -> tuple[tuple[int, ...], ...]:
+    """Word offsets that the seeds of a run of ``length`` words compare; the
+    gaps may hold anything. Whichever words of the run are replaced, as many as
+    the threshold allows, some mask fits between them at some start."""
+    most = length * (100 - EQUAL_PERCENT) // 100
+    open_patterns = {frozenset(replaced) for replaced in combinations(range(length), most)}
+    possible = [(0, *rest) for rest in combinations(range(1, length), min(SEED_WORDS, length - most) - 1)]
+    fits = {mask: {p for p in open_patterns if any(p.isdisjoint(k + start for k in mask) for start in range(length - mask[-1]))}
+            for mask in possible}
+    chosen = []
+    while open_patterns:
+        chosen.append(max(possible, key=lambda mask: (len(fits[mask] & open_patterns), -mask[-1])))
+        open_patterns -= fits[chosen[-1]]
+    return tuple(chosen)
+
+
 def _words(text: Column) -> Column:
     """Words in lower case; none for a null or blank text."""
     return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
-def _seeds(words: Column) -> Column:
-    """Hashes of all masked spans, one mask after the other; element i of a
-    mask's part starts at word i. Texts shorter than a span have none."""
-    starts = F.when(F.size(words) >= SPAN, F.sequence(F.lit(0), F.size(words) - SPAN)).otherwise(F.array().cast("array<int>"))
+def _seeds(words: Column, chosen: list[tuple[int, ...]]) -> Column:
+    """Hashes of the words under each mask, one mask after the other; element i
+    of a mask's part starts at word i."""
+    starts = F.when(F.size(words) > 0, F.sequence(F.lit(0), F.size(words) - 1)).otherwise(F.array().cast("array<int>"))
+
+    def masked(mask: tuple[int, ...]) -> Column:
+        return F.transform(starts, lambda i: F.xxhash64(F.lit(sum(1 << k for k in mask)), *[F.get(words, i + k) for k in mask]))
+
+    return F.concat(*[masked(mask) for mask in chosen])
 
-    def masked(number: int, mask: tuple[int, ...]) -> Column:
-        return F.transform(starts, lambda i: F.xxhash64(F.lit(number), *[F.get(words, i + k) for k in mask]))
 
-    return F.concat(*[masked(number, mask) for number, mask in enumerate(MASKS)])
+def _run(words: Column) -> Column:
+    """How many words of an item must lie side by side with a document's."""
+    return F.least(F.lit(OVERLAP_WORDS), F.size(words))
 
 
-def _seeded(rows: DataFrame, name: str) -> DataFrame:
-    """One row per seed: the text's identifier, the seed and where it starts."""
+def _seeded(rows: DataFrame, name: str, seeds: Column) -> DataFrame:
+    """One row per seed, made by ``seeds`` from the hashed ``words``: the text's
+    identifier, the seed and where it starts."""
     hashed = rows.select(name, F.transform(_words(F.col("text")), lambda w: F.xxhash64(w)).alias("words"))
-    seeds = hashed.select(name, _seeds(F.col("words")).alias("seeds"))
     # The outer form keeps the optimizer from testing the array before making it, word by word.
-    return (seeds.select(name, F.size("seeds").alias("n"), F.posexplode_outer("seeds").alias("place", "seed"))
+    return (hashed.select(name, F.size("words").alias("n"), seeds.alias("seeds"))
+            .select(name, "n", F.posexplode_outer("seeds").alias("place", "seed"))
             .where("seed is not null")
-            .select(name, "seed", F.expr(f"int(place % greatest(n div {len(MASKS)}, 1))").alias("start")))
+            .select(name, "seed", F.expr("place % greatest(n, 1)").alias("start")))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -54,14 +79,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``item_id``, ``equal_words`` and ``item_words``, one
     row for each pair in which some run of 13 words of the item, or all of a
     shorter item, has three in four words equal to the document's at the same
-    distance. Case and punctuation don't count. Items shorter than a seed's
-    span, null texts and rows without an identifier are never found; repeated
-    rows count once; other columns are ignored.
+    distance. Case and punctuation don't count. Texts without words and rows
+    without an identifier are never found; repeated rows count once; other
+    columns are ignored.
     """
     docs = docs.where("doc_id is not null").select("doc_id", "text")
     items = benchmark.where("item_id is not null").select("item_id", "text").distinct()
-    known = _seeded(items, "item_id").withColumnRenamed("start", "item_start").distinct()
-    hits = (_seeded(docs, "doc_id").join(broadcast_if_small(known, BROADCAST_SEEDS), "seed")
+    # Short items need masks of their own, which documents are hashed by only if there are such items.
+    words = F.col("words")
+    lengths = sorted(row[0] for row in items.select(_run(_words(F.col("text")))).distinct().collect() if row[0]) or [OVERLAP_WORDS]
+    by_length = F.lit(None).cast("array<bigint>")
+    for length in lengths:
+        by_length = F.when(_run(words) == length, _seeds(words, masks(length))).otherwise(by_length)
+    known = _seeded(items, "item_id", by_length).withColumnRenamed("start", "item_start").distinct()
+    every = sorted({mask for length in lengths for mask in masks(length)})
+    hits = (_seeded(docs, "doc_id", _seeds(words, every)).join(broadcast_if_small(known, BROADCAST_SEEDS), "seed")
             .select("doc_id", "item_id", (F.col("start") - F.col("item_start")).alias("shift")).distinct())
     # Only documents with a hit are read again.
     shift, item = F.col("shift"), F.col("item")
@@ -72,7 +104,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
              # Behind explode, the comparison runs once and not for every use below.
              .select("doc_id", "item_id", "item", F.explode(F.array(F.slice(F.zip_with(
                  item, beside, lambda a, b: F.when(a == b, 1).otherwise(0)), 1, F.size(item)))).alias("equal")))
-    run = F.least(F.lit(OVERLAP_WORDS), F.size("item"))
+    run = _run(item)
     best = F.array_max(F.transform(F.sequence(F.lit(1), F.size("item") - run + 1), lambda i: F.aggregate(
         F.slice("equal", i, run), F.lit(0), lambda total, x: total + x)))
     return (sides.where(100 * best >= EQUAL_PERCENT * run)

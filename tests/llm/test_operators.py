@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import re
@@ -136,6 +137,29 @@ def test_leaks_with_replaced_words(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 0), (2, 1)}
 
 
+@pytest.mark.parametrize("length", range(1, 14))
+def test_masks_fit_between_all_allowed_replacements(length):
+    for replaced in itertools.combinations(range(length), length // 4):
+        assert any(not {k + start for k in mask} & set(replaced)
+                   for mask in decontamination.masks(length) for start in range(length - mask[-1]))
+
+
+def test_short_items_and_scattered_replacements_are_found(spark):
+    chance = random.Random(4)
+    items = [[f"w{i}x{k}" for k in range(n)] for i, n in enumerate([1, 2, 3, 4, 6, 7, 8, 11, 12, 13])]
+    docs, expected = [], set()
+    for i, item in enumerate(items):
+        patterns = list(itertools.combinations(range(len(item)), len(item) // 4))
+        for replaced in [(), *chance.sample(patterns, min(len(patterns), 12))]:
+            words = ["other" if k in replaced else w for k, w in enumerate(item)]
+            expected.add((len(docs), i, len(item) - len(replaced)))
+            docs.append((len(docs), " ".join(["before", *words, "after"])))
+    found = decontamination.find_leaks(
+        spark.createDataFrame([*docs, (-1, "w3x0 w3x1 other other")], "doc_id long, text string"),
+        spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.equal_words) for r in found.collect()} == expected
+
+
 def test_url_rules(spark):
     rules = [("net/", "block"), ("example.net/en/", "allow"), ("org/fr/", "allow")]
     urls = {"http://a.net/x": "net/", "http://A.Example.NET/en/1?q=/": "example.net/en/", "http://badnet/": None, None: None,
