@@ -1,6 +1,6 @@
-"""URL filtering with a list of allowed and blocked sites and folders.
+"""URL filtering with a list of allowed and blocked sites, folders and pages.
 
-Every URL names the sites and folders it lies in. A blocked Bloom filter of the
+Every URL names the sites and folders it lies in and its page. A blocked Bloom filter of the
 listed ones passes the few names that may be listed, and an exact join on
 hashes and names removes its false positives. DataFrame functions only.
 """
@@ -25,14 +25,22 @@ def split_url(url: Column) -> tuple[Column, Column]:
     return F.coalesce(host, F.lit("")), F.coalesce(F.regexp_extract(after, r"^[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def _names(host: Column, path: Column) -> Column:
-    """All sites and folders that a URL lies in, as ``site/folder/``: each end
-    of the host from a label on, with each start of the path up to a slash."""
+def _query(url: Column) -> Column:
+    """Query of a URL with its question mark; empty without one."""
+    return F.coalesce(F.regexp_extract(url, r"^[^?#]*(\?[^#]*)", 1), F.lit(""))
+
+
+def _names(host: Column, path: Column, query: Column) -> Column:
+    """All that a URL lies in: sites and folders as ``site/folder/``, each end
+    of the host from a label on with each start of the path up to a slash, and
+    the page itself, without and with its query."""
     labels, folders = F.split(host, r"\."), F.split(path, "/")
     sites = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     starts = F.transform(F.sequence(F.lit(1), F.size(folders) - 1),
                          lambda i: F.concat(F.array_join(F.slice(folders, 1, i), "/"), F.lit("/")))
-    return F.when((host != "") & (F.size(folders) > 1), F.flatten(F.transform(sites, lambda s: F.transform(starts, lambda p: F.concat(s, p)))))
+    within = F.flatten(F.transform(sites, lambda s: F.transform(starts, lambda p: F.concat(s, p))))
+    page = F.array(F.concat(host, path), F.concat(host, path, query))
+    return F.when(host != "", F.array_distinct(F.concat(F.when(F.size(folders) > 1, within).otherwise(F.array().cast("array<string>")), page)))
 
 
 def _block(hashed: Column, blocks: int) -> Column:
@@ -52,28 +60,34 @@ def filter_urls(pages: DataFrame, listed: DataFrame, otherwise: str = "allow") -
     """Judge every URL by the longest listed entry that it lies in.
 
     ``listed`` has an ``entry`` such as ``example.org/news/`` (a host, which
-    covers its subdomains, and a path that ends with a slash) and its
-    ``verdict``. Returns ``page_id``, ``host``, ``path``, ``rule`` (the entry,
+    covers its subdomains, and a path that ends with a slash) or the URL of a
+    page, which covers that page with any query, or with its own if it has one.
+    Of both, a scheme, a fragment and the case of the host don't count. Each
+    entry has its ``verdict``. Returns ``page_id``, ``host``, ``path``, ``rule`` (the entry,
     null without one) and ``verdict`` (the entry's, or else ``otherwise``) for
     every row of ``pages`` (``page_id``, ``url``). A URL without ``://`` and a
     null one have empty host and path and lie in nothing; a URL without a path
-    lies in no folder, not even the top one. Of an entry listed twice the
-    smaller verdict counts. Rows may repeat; other columns are ignored.
+    lies in no folder, not even the top one. Of an entry listed twice, also in
+    two spellings, the smaller verdict counts. Rows may repeat; other columns are ignored.
     """
     host, path = split_url(F.col("url"))
-    listed = (listed.where("entry is not null").groupBy(F.col("entry").alias("rule")).agg(F.min("verdict").alias("listed"))
-              .withColumn("hashed", F.xxhash64("rule")))
+    entry = F.col("entry")
+    entry_url = F.when(entry.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*://"), entry).otherwise(F.concat(F.lit("http://"), entry))
+    listed = (listed.where("entry is not null").groupBy(F.concat(*split_url(entry_url), _query(entry_url)).alias("name"))
+              .agg(F.min(F.struct(F.col("verdict").alias("listed"), entry.alias("rule"))).alias("best"))
+              .select("name", "best.rule", "best.listed", F.xxhash64("name").alias("hashed")))
     blocks = max(1, listed.count() * BITS_PER_ENTRY // 64)
     bloom = listed.groupBy(_block(F.col("hashed"), blocks).alias("block")).agg(F.bit_or(_bits(F.col("hashed"))).alias("bits"))
-    urls = pages.select("page_id", "url").select("page_id", host.alias("host"), path.alias("path"))
-    # A URL is judged once, however many pages have its host and path.
-    names = (urls.select("host", "path").distinct().select("host", "path", F.explode(_names(F.col("host"), F.col("path"))).alias("rule"))
-             .withColumn("hashed", F.xxhash64("rule")))
+    urls = pages.select("page_id", "url").select("page_id", host.alias("host"), path.alias("path"), _query(F.col("url")).alias("query"))
+    # A URL is judged once, however many pages have it.
+    parts = ["host", "path", "query"]
+    names = (urls.select(*parts).distinct().select(*parts, F.explode(_names(*map(F.col, parts))).alias("name"))
+             .withColumn("hashed", F.xxhash64("name")))
     possible = (names.withColumn("block", _block(F.col("hashed"), blocks))
                 .join(broadcast_if_small(bloom, BROADCAST_BLOCKS), "block")
                 .where(F.col("bits").bitwiseAND(_bits(F.col("hashed"))) == _bits(F.col("hashed"))))
-    judged = (possible.join(broadcast_if_small(listed, BROADCAST_BLOCKS), ["hashed", "rule"]).groupBy("host", "path")
-              .agg(F.max(F.struct(F.length("rule").alias("size"), "rule", "listed")).alias("best")))
-    return (urls.join(judged, ["host", "path"], "left")
+    judged = (possible.join(broadcast_if_small(listed, BROADCAST_BLOCKS), ["hashed", "name"]).groupBy(*parts)
+              .agg(F.max(F.struct(F.length("name").alias("size"), "rule", "listed")).alias("best")))
+    return (urls.join(judged, parts, "left")
             .select("page_id", "host", "path", F.col("best.rule").alias("rule"),
                     F.coalesce("best.listed", F.lit(otherwise)).alias("verdict")))
