@@ -6,8 +6,9 @@ import re
 from html import unescape
 
 PIECE = re.compile(
-    r"<!--.*?(?:-->|$)|<(script|style|template|noscript|title|svg|textarea|select|iframe)\b[^>]*>.*?(?:</\1\s*>|$)"
-    r"""|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:[^<>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>|[^<]+|<""", re.S | re.I)
+    r"""<!--.*?(?:-->|$)|<svg(?=[\s/])(?:[^<>"']|"[^"]*"|'[^']*')*(?<=/)>"""   # a drawing without content
+    r"|<(script|style|template|noscript|title|svg|textarea|select|iframe)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|$)"
+    r"""|<(/?)([a-zA-Z][^\s/<>"']*)((?:[^<>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>|[^<]+|<""", re.S | re.I)
 NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 # Elements that stand in the running text and don't end a block.
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
