@@ -31,7 +31,7 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return similar_sets.keep_one_of_each(docs, similar_sets.similar_documents(docs, size=5, percent=80))
+    return similar_sets.keep_one_of_each(docs, similar_sets.similar_texts(docs, size=5, percent=80))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -137,16 +137,19 @@ def _parities(hashes: np.ndarray, ends: np.ndarray) -> pa.Array:
 
 
 def _named_sets(docs: DataFrame, size: int) -> DataFrame:
-    """Size, name (``node``) and sketch of every document's set."""
+    """Size, name (``node``) and sketch of every document's set, and a hash of
+    its text."""
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 hashes, ends = distinct_windows(text_of(part, "text"), size)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(np.diff(ends), pa.int64()), pa.array(_identities(hashes, ends)),
-                     _parities(hashes, ends)], ["doc_id", "n_shingles", "node", "parity"])
+                    [part.column("doc_id"), part.column("text_hash"), pa.array(np.diff(ends), pa.int64()),
+                     pa.array(_identities(hashes, ends)), _parities(hashes, ends)],
+                    ["doc_id", "text_hash", "n_shingles", "node", "parity"])
 
-    return docs.mapInArrow(name, "doc_id bigint, n_shingles bigint, node bigint, parity binary")
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
+        name, "doc_id bigint, text_hash bigint, n_shingles bigint, node bigint, parity binary")
 
 
 def _signed_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -295,16 +298,10 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return links
 
 
-def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """Groups of documents linked by the similarity of their word n-grams.
-
-    A document's set holds its distinct runs of ``size`` words (A-Z in lower
-    case); with fewer words, the whole sequence as one. Two documents link when
-    their sets' Jaccard similarity is ``percent`` / 100 or more. Returns
-    ``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id``
-    reachable by links, for every row of ``docs``. Null texts and texts without
-    words have no n-grams and link with nothing; rows that repeat a ``doc_id``
-    are compared one by one. Other columns are ignored.
+def similar_texts(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """The groups of ``similar_documents`` with what tells apart texts of the
+    same ``doc_id``: ``text_hash`` of the row's own text, and
+    ``component_hash`` of the text that, with ``component_id``, names the group.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     named = stored(_named_sets(docs, size), "named")
@@ -325,13 +322,43 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     joined = connected_components(_links(members, sets, percent))
     # Few sets are similar to another; all others are groups of their own.
     grouped = worded.join(joined, "node", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "node").alias("component"))
-    smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return (grouped.join(smallest, "component").select("doc_id", "n_shingles", "component_id")
-            .union(named.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))))
+        "doc_id", "text_hash", "n_shingles", F.coalesce("component", "node").alias("component"))
+    smallest = grouped.groupBy("component").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("smallest"))
+    return (grouped.join(smallest, "component")
+            .select("doc_id", "text_hash", "n_shingles", F.col("smallest.doc_id").alias("component_id"),
+                    F.col("smallest.text_hash").alias("component_hash"))
+            .union(named.where("n_shingles = 0").select(
+                "doc_id", "text_hash", "n_shingles", F.col("doc_id").alias("component_id"),
+                F.col("text_hash").alias("component_hash"))))
+
+
+def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """Groups of documents linked by the similarity of their word n-grams.
+
+    A document's set holds its distinct runs of ``size`` words (A-Z in lower
+    case); with fewer words, the whole sequence as one. Two documents link when
+    their sets' Jaccard similarity is ``percent`` / 100 or more. Returns
+    ``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id``
+    reachable by links, for every row of ``docs``. Null texts and texts without
+    words have no n-grams and link with nothing; rows that repeat a ``doc_id``
+    are compared one by one. Other columns are ignored.
+    """
+    return similar_texts(docs, size, percent).select("doc_id", "n_shingles", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that name their group of ``similar_documents``."""
-    others = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """One row of ``docs`` for each group of ``similar_texts``: the one that
+    names it. Texts that share a ``doc_id`` are judged apart, and of a row that
+    repeats one is kept."""
+    extra = stored(
+        groups.groupBy(F.col("doc_id").alias("extra_id"), F.col("text_hash").alias("extra_hash"))
+        .agg(F.count("*").alias("n"), F.expr("first(doc_id <=> component_id and text_hash = component_hash)").alias("names"))
+        .where("n > 1 or not names"), "extra-copies")
+    same = docs["doc_id"].cast("bigint").eqNullSafe(extra["extra_id"]) & (F.xxhash64(docs["text"]) == extra["extra_hash"])
+    kept = docs.join(broadcast_if_small(extra, BROADCAST_IDS), same, "left_anti")
+    repeated = extra.where("names")
+    if repeated.isEmpty():
+        return kept
+    # Only rows that repeat are dealt by their text.
+    return kept.union(docs.join(broadcast_if_small(repeated, BROADCAST_IDS), same, "left_semi").dropDuplicates(["doc_id", "text"]))

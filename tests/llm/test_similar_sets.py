@@ -49,11 +49,22 @@ def test_groups_equal_all_pairs(spark, size, percent):
     got = similar_sets.similar_documents(docs, size, percent).collect()
     assert len(got) == len(rows)
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == all_pairs(rows, size, percent)
-    groups = similar_sets.similar_documents(docs, size, percent)
+    groups = similar_sets.similar_texts(docs, size, percent)
     kept = similar_sets.keep_one_of_each(docs, groups)
     assert kept.columns == docs.columns and kept.count() == len({r.component_id for r in got})
 
 
+def test_one_row_is_kept_of_repeated_and_shared_identifiers(spark):
+    one, two, three = (" ".join(f"{name}{i}" for i in range(30)) for name in "abc")
+    rows = [(1, one), (1, one), (2, one), (2, two), (3, two), (3, three), (3, three), (4, None), (4, None), (5, ""), (None, three),
+            (None, "alone")]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id int, text string, extra_id string")
+    kept = similar_sets.keep_one_of_each(docs, similar_sets.similar_texts(docs))
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(
+        [(1, one), (2, two), (3, three), (4, None), (5, ""), (None, "alone")], key=str)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert similar_sets.similar_documents(docs).count() == 0
