@@ -24,7 +24,6 @@ from roamsettle.llm.html_blocks import text_blocks
 SAMPLE_PAGES = 240          # pages that reach the trainer
 PATHS, WORDS, HIDDEN = 512, 12, 12
 STEPS, RATE = 80, 0.03
-MAX_TRAINED_BLOCKS = 80     # longer pages are cut for training only
 
 # Names that mark the article, and names that mark everything around it.
 ARTICLE = ["article", "main", ".article", ".content", ".post", ".entry", ".story", ".body", ".text"]
@@ -132,7 +131,7 @@ def _example(blocks: list, chance: random.Random) -> tuple[list, list[int]]:
     are taken from the page itself."""
     element = _element(chance.choice(ARTICLE))
     out, truth = [], []
-    for path, text in blocks[:MAX_TRAINED_BLOCKS]:
+    for path, text in blocks:
         good = any(n in ARTICLE for n in path) and not any(n in AROUND for n in path)
         changed = tuple(n for name in path for n in (element if name == "article" else (name,)))
         if good and changed[-1] == "p" and chance.random() < 0.2:
