@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roamsettle.llm import (decontamination, language, line_quality, packing, page_text, quality_rules, similar_sets,
-                            token_files, url_filter)
+from roamsettle.llm import (decontamination, fill_middle, fingerprints, language, line_quality, packing, page_text,
+                            quality_rules, similar_sets, token_files, url_filter)
 from roamsettle.llm.samples import fold
 from roamsettle.llm.shared import new_folder
 from roamsettle.sources.tables import read_table
@@ -81,3 +81,19 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict on the URLs of all web pages."""
     listed = spark.createDataFrame(URL_RULES, "entry string, verdict string")
     return url_filter.filter_urls(read_table(spark, folder, "pages"), listed)
+
+
+def middle_filled(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents cut at whole lines and rearranged with the middle last, as
+    checksums of the output and of the text read back from it."""
+    made = fill_middle.fill_middle(read_table(spark, folder, "documents"))
+    back = fill_middle.restored(F.col("output"), F.col("form"))
+    return made.select(
+        "doc_id", F.col("units").alias("n"), "form", F.length("prefix").cast("long").alias("prefix_chars"),
+        F.length("middle").cast("long").alias("middle_chars"), F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(back, 256).alias("restored_sha256"))
+
+
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in four bits at most."""
+    return fingerprints.fingerprint_groups(read_table(spark, folder, "documents"))
