@@ -11,12 +11,14 @@ Stored tables:
 - ``subscriber_links(uuid, daily_uuid, monthly_uuid, imsi)``
 
 Parquet has no MERGE, so an upsert is computed as the set of rows to insert or
-replace; the writer rewrites the touched months. Winners per key are picked
+replace; ``plans.stored`` then writes the touched months anew. Winners per key are picked
 with ``max_by``/``min_by`` over explicit positions, never by arrival order.
 """
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -181,12 +183,13 @@ def upsert_sum(source: DataFrame, target: DataFrame, files: DataFrame | None = N
     )
 
 
-def merged_monthly(target: DataFrame, upserted: DataFrame) -> DataFrame:
-    """The monthly table after an upsert: target rows whose uuid was written
-    are replaced, every other target row is kept unchanged."""
-    written = upserted.where(F.col("action") != "kept").select(*MONTHLY_COLUMNS)
-    untouched = target.join(written.select("uuid"), "uuid", "left_anti")
-    return untouched.select(*MONTHLY_COLUMNS).unionByName(written)
+def merged_monthly(target: DataFrame, upserted: DataFrame, key: list[str] = MONTHLY_KEY) -> DataFrame:
+    """The monthly rows after an upsert: each written row stands in place of
+    all target rows with its key, every other target row stays as it is."""
+    new = upserted.where(F.col("action") != "kept").select(*MONTHLY_COLUMNS)
+    keys = new.select(*[F.col(k).alias(f"_new_{k}") for k in key])
+    same = functools.reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in key])
+    return target.select(*MONTHLY_COLUMNS).join(keys, same, "left_anti").unionByName(new)
 
 
 # ---------------------------------------------------------------- conformance

@@ -23,7 +23,6 @@ from roamsettle.functions.columns import (
     service_type_of, strip_ws,
 )
 from roamsettle.sources.reports import explode_rows, once
-from roamsettle.sources.tables import broadcast_if_small
 
 # Default partner-code columns, tried in this order after the configured one.
 PARTNER_COLUMNS = ["tadig", "hplmn_operator_id", "vplmn_operator_id"]
@@ -122,7 +121,7 @@ def report_rows(files: DataFrame, countries: DataFrame) -> DataFrame:
         F.coalesce(lenient_int(cell(fields, F.col("p_imsi"))), F.lit(0)).alias("imsi_used"),
         F.coalesce(lenient_double(cell(fields, F.col("p_pct"))), F.lit(0.0)).alias("pct_of_total_charge"),
     )
-    joined = rows.join(broadcast_if_small(alias_table(countries)), "_country_key", "left")
+    joined = rows.join(alias_table(countries), "_country_key", "left")
     return joined.select(
         "*",
         F.when(F.col("p_iso3") > 0, F.col("country")).otherwise(F.col("_alias_iso3")).alias("home_country"),

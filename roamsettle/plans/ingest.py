@@ -1,178 +1,32 @@
-"""Ingest pipelines: new landed reports to monthly facts.
+"""Ingest jobs: new landed reports become stored monthly facts.
 
-A run finds the contents not yet in the ledger, reshapes and matches them,
-and writes, in this order: the monthly rows, the rejected rows with their
-reason, the pairs without a contract, and last the ledger rows of the
-processed files. A failure before the ledger write leaves the files
-unregistered, so the next run retries them.
-
-The ledger write commits a batch: readers only see batches with ledger rows.
-Every write goes to a folder named by its batch id with mode overwrite, so
-replaying a batch replaces its own output instead of appending to it, and a
-batch ignores ledger rows that it wrote itself on an earlier attempt. The
-batch id of a batch run is derived from the set of contents it processes;
-the streaming job uses the micro-batch id.
-
-Layout under a store root: ``file_ledger/batch=<id>``,
-``monthly_facts/batch=<id>/month=<yyyy-MM>``, ``usage_rejects/batch=<id>``,
-``contract_misses/batch=<id>``.
+Each job works on a store of its own (see ``plans.stored``), which starts with
+the tables of the given folder, and returns the monthly rows that it added, as
+read back from there.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from roamsettle.operators import matching, store
-from roamsettle.plans.settlement import Settlement
-from roamsettle.session import checkpoint_dir
-from roamsettle.sources import landing
+from roamsettle.operators import store
+from roamsettle.plans.stored import ingest_files, new_store, rows_ingested
 from roamsettle.sources.tables import read_table
 
 ADDED_COLUMNS = store.UPSERT_COLUMNS + ["uuid", "file_uuid"]
-LEDGER_SCHEMA = "uuid string, sha_256_hash string, uploaded_at timestamp, org_name string"
-STORE_TABLES = ("file_ledger", "monthly_facts", "usage_rejects", "contract_misses")
-
-
-def added_rows(plan: Settlement, with_org: bool) -> DataFrame:
-    """Monthly rows added for the plan's new contents: one per natural key,
-    the last row by (block, row_pos) winning; identifiers derived from the
-    content and key, so reruns agree."""
-    src = plan.upsert_source()
-    carry = ["org_name"] if with_org else []
-    out = store.upsert_last(src, plan.monthly, carry=carry, files=plan.file_uuids)
-    return out.select(*ADDED_COLUMNS, *carry)
 
 
 def report_to_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly rows that new ``hub_north`` reports add."""
-    return added_rows(Settlement(spark, folder, feeds=["hub_north"], only_new=True), with_org=False)
+    tables = new_store(spark, folder)
+    ingest_files(spark, folder, tables, feeds=["hub_north"])
+    return rows_ingested(tables, read_table(spark, folder, "file_ledger")).select(*ADDED_COLUMNS)
 
 
 def multi_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly rows that new reports of every configured feed add, each read
     with its own feed's layout; content dedup is global across feeds."""
-    return added_rows(Settlement(spark, folder, only_new=True), with_org=True)
-
-
-# ------------------------------------------------------------------ store
-
-
-class IngestStore:
-    """The mutable tables of an ingest, kept under ``root``; the initial
-    ledger and monthly facts come from ``folder``."""
-
-    def __init__(self, spark: SparkSession, root: str, folder: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.folder = folder
-
-    def path(self, table: str, batch: str | None = None) -> str:
-        p = f"{self.root}/{table}"
-        return p if batch is None else f"{p}/batch={batch}"
-
-    def _written(self, table: str, schema: str) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(
-                f"{self.path(table)}/batch=*")
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return self.spark.createDataFrame([], f"{schema}, batch string")
-            raise
-
-    def committed(self, table: str, schema: str) -> DataFrame:
-        """Rows of the batches that have ledger rows. The ledger write commits
-        a batch: what an attempt left that stopped before it doesn't count, as
-        its files come again, maybe with others in another batch."""
-        done = self._written("file_ledger", LEDGER_SCHEMA).select("batch").distinct()
-        return self._written(table, schema).join(done, "batch", "left_semi")
-
-    def ledger(self, before_batch: str | None = None) -> DataFrame:
-        """Initial ledger plus rows registered by earlier batches (a batch
-        never sees its own registrations, so a replay reprocesses its files)."""
-        base = read_table(self.spark, self.folder, "file_ledger").select(
-            "uuid", "sha_256_hash", "uploaded_at", "org_name")
-        added = self._written("file_ledger", LEDGER_SCHEMA)
-        if before_batch is not None:
-            added = added.where(F.col("batch") != before_batch)
-        return base.unionByName(added.drop("batch"))
-
-    def monthly_added(self) -> DataFrame:
-        schema = ", ".join(f"{c} {t}" for c, t in [
-            ("sha_256_hash", "string"), ("date", "timestamp"), ("hpmn", "string"), ("vpmn", "string"),
-            ("service_type", "string"), ("volume", "double"), ("charge_excluding_tax", "double"),
-            ("contract_uuid", "string"), ("service_uuid", "string"), ("commitment_uuid", "string"),
-            ("tap_uuid", "string"), ("service_rate_uuid", "string"), ("uuid", "string"),
-            ("file_uuid", "string"), ("org_name", "string"), ("month", "string")])
-        return self.committed("monthly_facts", schema)
-
-    def monthly(self, before_batch: str | None = None) -> DataFrame:
-        base = read_table(self.spark, self.folder, "monthly_facts").select(*store.MONTHLY_COLUMNS)
-        added = self.monthly_added()
-        if before_batch is not None:
-            added = added.where(F.col("batch") != before_batch)
-        return base.unionByName(added.select(*store.MONTHLY_COLUMNS))
-
-
-def batch_id_of(hashes: DataFrame) -> str:
-    """Order-independent id of a set of contents: its size and the XOR of
-    their 64-bit hashes, computed as one aggregate row."""
-    row = hashes.agg(F.count("*").alias("n"),
-                     F.coalesce(F.bit_xor(F.xxhash64("sha_256_hash")), F.lit(0)).alias("x")).first()
-    return f"{row['n']}-{row['x'] & 0xFFFFFFFFFFFFFFFF:016x}"
-
-
-def run_batch(spark: SparkSession, folder: str, st: IngestStore, landed: DataFrame | None = None,
-              feeds: list[str] | None = None, batch: str | None = None,
-              fail_before_ledger: bool = False, deal_status: DataFrame | None = None) -> str | None:
-    """Process the new contents of ``landed`` (the stored listing when None)
-    and write facts, rejects, misses and then ledger rows under one batch.
-    Returns the batch id, or None when there was nothing new."""
-    ledger = st.ledger(before_batch=batch)
-    plan = Settlement(spark, folder, feeds=feeds, landed=landed, ledger=ledger,
-                      monthly=st.monthly(before_batch=batch), only_new=True, deal_status=deal_status)
-    new_files = plan.kept.select("sha_256_hash", "org_name", "arrived_at").persist()
-    try:
-        if batch is None:
-            if new_files.limit(1).count() == 0:
-                return None
-            batch = batch_id_of(new_files)
-        added = added_rows(plan, with_org=True)
-        (added.withColumn("month", F.date_format("date", "yyyy-MM"))
-         .write.mode("overwrite").partitionBy("month").parquet(st.path("monthly_facts", batch)))
-        plan.rejects.select("sha_256_hash", "row_pos", "block", "reason").write.mode("overwrite").parquet(
-            st.path("usage_rejects", batch))
-        matching.contract_lookup_misses(plan.lookup, plan.table("deals"), plan.deal_status).write.mode(
-            "overwrite").parquet(st.path("contract_misses", batch))
-        if fail_before_ledger:
-            raise RuntimeError(f"stopped between the fact and ledger writes of batch {batch}")
-        landing.ledger_additions(new_files).select("uuid", "sha_256_hash", "uploaded_at", "org_name").write.mode(
-            "overwrite").parquet(st.path("file_ledger", batch))
-        return batch
-    finally:
-        new_files.unpersist()
-
-
-def new_store_root(spark: SparkSession, name: str) -> str:
-    """A fresh folder for an ingest store under the session's checkpoint
-    folder (shared storage on a cluster)."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-
-
-def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the streaming ingest over the whole landing listing and return
-    the monthly rows it added."""
-    from roamsettle.streaming.ingest import run_stream
-    st = run_stream(spark, folder)
-    return st.monthly_added().select(*ADDED_COLUMNS, "org_name")
-
+    tables = new_store(spark, folder)
+    ingest_files(spark, folder, tables)
+    return rows_ingested(tables, read_table(spark, folder, "file_ledger")).select(*ADDED_COLUMNS, "org_name")
 
-def stream_restart(spark: SparkSession, folder: str) -> DataFrame:
-    """The streaming ingest stopped after a micro-batch and between a batch's
-    fact and ledger writes, restarted from its checkpoint each time; returns
-    the monthly rows added once drained."""
-    from roamsettle.streaming.ingest import run_stream
-    st = run_stream(spark, folder, stops=("after:1", "before_ledger:2"))
-    return st.monthly_added().select(*ADDED_COLUMNS, "org_name")

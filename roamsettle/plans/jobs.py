@@ -3,7 +3,9 @@ where ``folder`` holds the stored tables as ``<name>.parquet``, and returning
 a DataFrame with the documented columns.
 
 These are thin projections of the shared ``Settlement`` plan and of the
-operators; the writing pipelines live in ``roamsettle.plans.ingest``.
+operators. Jobs that change tables do so in a store of their own (see
+``plans.stored``) and return the rows as read back from it; the ingests live in
+``plans.ingest``.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from roamsettle.operators import attainment
 from roamsettle.operators import deals as deal_ops
 from roamsettle.operators import matching, store, usage, validation, volumes
 from roamsettle.plans.settlement import Settlement
+from roamsettle.plans.stored import new_store, retract_files, upsert_monthly
 from roamsettle.sources import landing, reports
 from roamsettle.sources.tables import read_table
 
@@ -51,9 +54,10 @@ def duplicate_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ledger_register(spark: SparkSession, folder: str) -> DataFrame:
-    """Ledger rows a run would add for new contents."""
-    s = Settlement(spark, folder)
-    return landing.ledger_register(s.landed, s.feeds, s.ledger).select(
+    """Ledger rows added for new contents."""
+    s, tables = Settlement(spark, folder), new_store(spark, folder)
+    tables.change(append={"file_ledger": landing.ledger_register(s.landed, s.feeds, s.ledger)})
+    return tables.read("file_ledger").join(s.ledger.select("uuid"), "uuid", "left_anti").select(
         "sha_256_hash", "org_name", "uuid", "uploaded_at")
 
 
@@ -290,8 +294,12 @@ def pair_partition(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_prepare(spark: SparkSession, folder: str) -> DataFrame:
-    """Matched usage shaped for storage, with acceptance."""
-    return Settlement(spark, folder).prepared.select(
+    """Matched usage shaped for storage, with acceptance; rows that aren't
+    accepted go to the rejects with their reason."""
+    prepared = Settlement(spark, folder).prepared
+    new_store(spark, folder).change(append={
+        "usage_rejects": prepared.where(~F.col("accepted")).withColumn("reason", F.lit("bad_identifier"))})
+    return prepared.select(
         "sha_256_hash", "row_pos", "block", "date", "volume", "charge_excluding_tax", "service_type",
         "hpmn", "vpmn", "contract_uuid", "service_uuid", "commitment_uuid", "tap_uuid",
         "service_rate_uuid", "accepted")
@@ -299,12 +307,13 @@ def monthly_prepare(spark: SparkSession, folder: str) -> DataFrame:
 
 def usage_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Usage rows that are not stored, with the first reason."""
-    return Settlement(spark, folder).rejects.select("sha_256_hash", "row_pos", "block", "reason")
+    tables = new_store(spark, folder)
+    tables.change(append={"usage_rejects": Settlement(spark, folder).rejects})
+    return tables.read("usage_rejects")
 
 
 def _upsert(spark: SparkSession, folder: str, how) -> DataFrame:
-    s = Settlement(spark, folder)
-    return how(s.upsert_source(), s.table("monthly_facts"), files=s.file_uuids).select(
+    return upsert_monthly(new_store(spark, folder), Settlement(spark, folder), how).select(
         *store.UPSERT_COLUMNS, "action", "uuid")
 
 
@@ -323,6 +332,13 @@ def monthly_upsert_sum(spark: SparkSession, folder: str) -> DataFrame:
     return _upsert(spark, folder, store.upsert_sum)
 
 
+def monthly_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole monthly table after the upsert of all accepted rows."""
+    tables = new_store(spark, folder)
+    upsert_monthly(tables, Settlement(spark, folder))
+    return tables.read("monthly_facts")
+
+
 def record_conform(spark: SparkSession, folder: str) -> DataFrame:
     """Stored rows breaking their record type."""
     t = [read_table(spark, folder, n) for n in ("file_ledger", "monthly_facts", "daily_facts", "subscriber_links")]
@@ -338,12 +354,7 @@ def referential_check(spark: SparkSession, folder: str) -> DataFrame:
 def file_retract(spark: SparkSession, folder: str) -> DataFrame:
     """Rows removed or nulled when retracting the ledger files without an
     organisation."""
-    ledger = read_table(spark, folder, "file_ledger")
-    plan = store.file_retract_plan(
-        ledger.where(F.col("org_name").isNull()).select("uuid"), ledger,
-        read_table(spark, folder, "monthly_facts"), read_table(spark, folder, "daily_facts"),
-        read_table(spark, folder, "subscriber_links"))
-    return plan["affected"]
+    return retract_files(new_store(spark, folder), read_table(spark, folder, "file_ledger").where("org_name IS NULL"))
 
 
 # ---------------------------------------------------------------- reports

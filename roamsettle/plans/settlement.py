@@ -27,7 +27,7 @@ from roamsettle.operators import deals as deal_ops
 from roamsettle.operators import matching, store, usage, validation
 from roamsettle.session import checkpoint_dir, require_utc
 from roamsettle.sources import landing, reports
-from roamsettle.sources.tables import read_table
+from roamsettle.sources.tables import read_table, written
 
 
 class Settlement:
@@ -59,7 +59,9 @@ class Settlement:
 
     @cached_property
     def landed(self) -> DataFrame:
-        return self._landed if self._landed is not None else self.table("landed_files")
+        if self._landed is None:
+            return landing.read_landed(self.spark, self.folder)
+        return self._landed if "row_id" in self._landed.columns else landing.identified(self._landed)
 
     @cached_property
     def monthly(self) -> DataFrame:
@@ -79,16 +81,17 @@ class Settlement:
     # ------------------------------------------------------------ intake
     @cached_property
     def kept(self) -> DataFrame:
-        """Distinct accepted contents with bytes and feed configuration."""
+        """Distinct accepted contents with their feed configuration, but
+        without bytes; written once per plan."""
         kept = landing.kept_files(self.landed, self.feeds)
         if self.only_new:
             kept = kept.join(landing.ledger_hashes(self.ledger), "sha_256_hash", "left_anti")
-        return kept
+        return written(kept, "kept-files")
 
     @cached_property
     def files(self) -> DataFrame:
         """Kept contents split into header and data lines."""
-        return reports.with_lines(self.kept)
+        return reports.with_lines(landing.with_content(self.kept, self.landed))
 
     @cached_property
     def rows(self) -> DataFrame:

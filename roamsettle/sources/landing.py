@@ -5,15 +5,19 @@ A landing listing is a table ``landed_files(path, name, org_name, arrived_at,
 length, content)``; a listing seen twice repeats rows that are equal in
 ``(path, arrived_at)``. Content identity is the SHA-256 of the bytes, so the
 same report arriving under another name or feed is processed once.
+
+File bytes are never sorted or grouped. Which files to take is decided on their
+fingerprints and names alone; the bytes of the chosen rows are then read from
+the listing by ``row_id``, which names a row of the stored listing for good.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamsettle.functions.columns import uuid_from_text
-from roamsettle.sources.tables import broadcast_if_small
+from roamsettle.sources.tables import read_table
 
 FEED_COLUMNS = [
     "org_name", "file_pattern", "home_pattern", "visiting_pattern",
@@ -22,6 +26,17 @@ FEED_COLUMNS = [
 ]
 
 
+def identified(listing: DataFrame) -> DataFrame:
+    """Add ``row_id`` to a listing read from Parquet files: the file and the
+    place in it."""
+    return listing.select("*", F.concat_ws("#", "_metadata.file_path", "_metadata.row_index").alias("row_id"))
+
+
+def read_landed(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored landing listing with its row identifiers."""
+    return identified(read_table(spark, folder, "landed_files"))
+
+
 def with_fingerprint(landed: DataFrame) -> DataFrame:
     """Add ``sha_256_hash``: lower-case hex SHA-256 of the content bytes."""
     return landed.withColumn("sha_256_hash", F.sha2(F.col("content"), 256))
@@ -37,17 +52,13 @@ def file_fingerprint(landed: DataFrame) -> DataFrame:
     )
 
 
-def _feeds_small(feeds: DataFrame) -> DataFrame:
-    return broadcast_if_small(feeds.select(*FEED_COLUMNS))
-
-
 def _accepted(landed: DataFrame, feeds: DataFrame) -> DataFrame:
     """Landed rows (copies included) that their feed takes, joined to the
     feed's configuration. The name must match the feed pattern as a whole,
     case-sensitively, end in '.csv' in any case, and the file be non-empty."""
     full_match = F.concat(F.lit("^(?:"), F.col("file_pattern"), F.lit(")$"))
     return (
-        landed.join(_feeds_small(feeds), "org_name")
+        landed.join(feeds.select(*FEED_COLUMNS), "org_name")
         .where(
             (F.col("length") > 0)
             & F.lower(F.col("name")).endswith(".csv")
@@ -87,7 +98,7 @@ def _name_metadata(name: F.Column, owner_position: F.Column, code_length: F.Colu
 def file_name_metadata(landed: DataFrame, feeds: DataFrame) -> DataFrame:
     """Owner token, owner network code and home/visiting type of each
     discovered file, read from its name with its feed's rules."""
-    found = file_discovery(landed, feeds).join(_feeds_small(feeds), "org_name")
+    found = file_discovery(landed, feeds).join(feeds.select(*FEED_COLUMNS), "org_name")
     return found.select(
         "path", "arrived_at",
         *_name_metadata(F.col("name"), F.col("owner_position"), F.col("pmn_code_length"),
@@ -109,40 +120,41 @@ def discovered_with_hash(landed: DataFrame, feeds: DataFrame) -> DataFrame:
     )
 
 
-def kept_files(landed: DataFrame, feeds: DataFrame, with_content: bool = True) -> DataFrame:
-    """One row per distinct accepted content: the earliest arrival, ties
-    broken by the smallest path, with its feed configuration and, optionally,
-    its bytes.
+def kept_files(landed: DataFrame, feeds: DataFrame) -> DataFrame:
+    """One row per distinct accepted content, without its bytes: the earliest
+    arrival, ties broken by the smallest path, with its feed configuration.
 
     The winner is picked with ``min_by`` in a hash aggregate keyed on the
     fingerprint. Partial aggregation runs before the shuffle, so a content that
     arrives many times ships at most one row per map task.
     """
-    hashed = with_fingerprint(landed)
-    acc = _accepted(hashed if with_content else hashed.drop("content"), feeds)
-    carried = ["path", "arrived_at", "name", "org_name", "length"]
-    if with_content:
-        carried.append("content")
-    order = F.struct("arrived_at", "path")
+    carried = ["path", "arrived_at", "name", "org_name", "length", *[c for c in ("row_id",) if c in landed.columns]]
     kept = (
-        acc.groupBy("sha_256_hash")
-        .agg(F.min_by(F.struct(*carried), order).alias("k"))
+        _accepted(with_fingerprint(landed).drop("content"), feeds)
+        .groupBy("sha_256_hash")
+        .agg(F.min_by(F.struct(*carried), F.struct("arrived_at", *[c for c in carried if c in ("path", "row_id")])).alias("k"))
         .select("sha_256_hash", "k.*")
     )
-    return kept.join(_feeds_small(feeds), "org_name").select(
+    return kept.join(feeds.select(*FEED_COLUMNS), "org_name").select(
         "sha_256_hash", *carried, *[c for c in FEED_COLUMNS if c != "org_name"],
         *_name_metadata(F.col("name"), F.col("owner_position"), F.col("pmn_code_length"),
                         F.col("home_pattern"), F.col("visiting_pattern")),
     )
 
 
+def with_content(files: DataFrame, landed: DataFrame) -> DataFrame:
+    """Add the bytes of chosen listing rows. The list of chosen rows travels to
+    the bytes as long as it is below Spark's broadcast threshold."""
+    return landed.select("row_id", "content").join(files, "row_id").drop("row_id")
+
+
 def ledger_hashes(ledger: DataFrame) -> DataFrame:
     return ledger.select("sha_256_hash").distinct()
 
 
 def file_dedup(landed: DataFrame, feeds: DataFrame, ledger: DataFrame) -> DataFrame:
     """Each accepted content once, minus contents already in the ledger."""
-    kept = kept_files(landed, feeds, with_content=False)
+    kept = kept_files(landed, feeds)
     return (
         kept.join(ledger_hashes(ledger), "sha_256_hash", "left_anti")
         .select("sha_256_hash", "path", "arrived_at", "org_name")
@@ -153,7 +165,7 @@ def duplicate_files(landed: DataFrame, feeds: DataFrame, ledger: DataFrame) -> D
     """Discovered files that are skipped, with the reason: 'ledger' when the
     content is already registered, else 'earlier' with the kept copy's path."""
     found = discovered_with_hash(landed, feeds)
-    kept = kept_files(landed, feeds, with_content=False).select(
+    kept = kept_files(landed, feeds).select(
         "sha_256_hash", F.col("path").alias("kept_path"), F.col("arrived_at").alias("kept_at"))
     in_ledger = ledger_hashes(ledger).withColumn("in_ledger", F.lit(True))
     j = found.join(kept, "sha_256_hash", "left").join(in_ledger, "sha_256_hash", "left")

@@ -1,10 +1,14 @@
-"""Reading the stored tables and bounding what gets broadcast."""
+"""Reading stored tables, writing intermediate ones, and bounding broadcasts."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roamsettle.session import checkpoint_dir
+
 # Largest row count of a dimension table that is broadcast to every task.
 # Configuration tables (feeds, country aliases) are far below it; a table that
 # grows past it is joined with a shuffle instead.
@@ -16,6 +20,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path that is not in use yet, below the session's shared checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back. Plans built on it
+    start from a table whose size in bytes Spark knows, so that its broadcast
+    threshold decides how a join runs."""
+    path = new_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after checking it holds at most
     ``max_rows`` rows; otherwise return it unchanged so the join shuffles.

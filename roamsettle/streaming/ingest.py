@@ -1,94 +1,72 @@
-"""Continuous ingest with Structured Streaming.
+"""Continuous ingest: of a growing landing listing, or of landing folders.
 
-The landing listing (rows of ``landed_files``) is read with the file source,
-one listing file per micro-batch in the order the listing was written, which
-is arrival order. Each micro-batch runs the batch ingest on its rows inside
-``foreachBatch``: content dedup against the ledger (the only durable dedup
-state), reshape, match, then facts, rejects and misses, and the ledger rows
-last. Outputs are written under the micro-batch id with mode overwrite, so a
-batch replayed after a failure replaces what it wrote before; the source
-offsets live in the query's checkpoint folder.
+A listing is a folder of Parquet files to which a collector adds what it found.
+Structured Streaming reads each file of it once and hands it to the batch ingest
+as a micro-batch. The ledger is the only state that counts: a micro-batch that
+comes again after a failure finds its files there, or finds nothing and repeats
+the whole step.
+
+Landing folders are looked at again at each feed's interval. A file counts as
+seen with its path, time and size, so that a file written anew in place is taken
+up again, and only the bytes of new files are read.
 """
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from roamsettle.plans import ingest
-from roamsettle.plans.settlement import Settlement
-from roamsettle.sources.tables import read_table
+from roamsettle.plans.stored import ingest_files
+from roamsettle.sources.folders import read_folders
+from roamsettle.sources.landing import identified
+from roamsettle.sources.tables import read_table, written
+from roamsettle.sources.versions import VersionedTables
 
-# Number of listing appends the landing table is replayed as.
-LISTING_APPENDS = 4
 
+def stream_listing(spark: SparkSession, folder: str, tables: VersionedTables, listing: str, seconds: int | None = None,
+                   files: int = 64, before_switch: Callable[[], None] = lambda: None) -> StreamingQuery:
+    """Start the ingest of the listing at ``listing`` into ``tables``; its
+    offsets lie beside them. It looks for new files every ``seconds``, or ends
+    when it has read all files, if that is None, and takes up to ``files`` at once."""
+    def take_up(batch: DataFrame, _: int) -> None:
+        ingest_files(spark, folder, tables, landed=batch, before_switch=before_switch)
 
-def write_listing(spark: SparkSession, folder: str, listing_dir: str, appends: int = LISTING_APPENDS) -> None:
-    """Replay the stored landing listing as ``appends`` successive listing
-    files in arrival order, as a poller appending what it found would."""
-    landed = read_table(spark, folder, "landed_files")
-    secs = F.unix_timestamp("arrived_at").cast("double")
-    # Approximate boundaries are enough: they only size the appends, and each
-    # append still holds a contiguous range of arrival times.
-    bounds = landed.select(secs.alias("t")).approxQuantile("t", [i / appends for i in range(1, appends)], 0.001)
-    bucket = F.lit(0)
-    for b in bounds:
-        bucket = bucket + F.when(secs > F.lit(b), 1).otherwise(0)
-    tagged = landed.withColumn("_poll", bucket)
-    for i in range(appends):
-        (tagged.where(F.col("_poll") == i).drop("_poll").coalesce(1)
-         .write.mode("overwrite").parquet(f"{listing_dir}/poll-{i:05d}"))
+    stream = spark.readStream.schema(read_table(spark, folder, "landed_files").schema).option("maxFilesPerTrigger", files)
+    return (identified(stream.parquet(listing)).writeStream.foreachBatch(take_up)
+            .option("checkpointLocation", f"{tables.root}/stream")
+            .trigger(**({"availableNow": True} if seconds is None else {"processingTime": f"{seconds} seconds"})).start())
 
 
-class _Stops:
-    """Planned interruptions, each fired once: ``after:<batch>`` stops after
-    a batch completed, ``before_ledger:<batch>`` between its fact and ledger
-    writes."""
+def drain_listing(spark: SparkSession, folder: str, tables: VersionedTables, listing: str, **options) -> None:
+    """Take up all that the listing holds now."""
+    stream_listing(spark, folder, tables, listing, **options).awaitTermination()
 
-    def __init__(self, stops: tuple[str, ...]):
-        self.pending = set(stops)
 
-    def take(self, kind: str, batch: int) -> bool:
-        key = f"{kind}:{batch}"
-        if key in self.pending:
-            self.pending.discard(key)
-            return True
+def poll_folders(spark: SparkSession, folder: str, tables: VersionedTables, root: str, feeds: list[str] | None = None) -> bool:
+    """Take up files that are new, or written anew, in the feeds' folders below
+    ``root``. False if there was no new content."""
+    found = read_folders(spark, root, read_table(spark, folder, "feeds"))
+    if feeds is not None:
+        found = found.where(F.col("org_name").isin(feeds))
+    seen = ["path", "arrived_at", "length"]
+    new = written(found.select(*seen).join(tables.read("seen_files"), seen, "left_anti"), "new-files")
+    if new.isEmpty():
         return False
+    return ingest_files(spark, folder, tables, landed=found.join(new, seen, "left_semi"), seen=new)
 
 
-def run_stream(spark: SparkSession, folder: str, root: str | None = None,
-               stops: tuple[str, ...] = (), feeds: list[str] | None = None) -> ingest.IngestStore:
-    """Stream the landing listing of ``folder`` through the ingest until it
-    is drained, restarting from the checkpoint after each planned stop."""
-    root = root or ingest.new_store_root(spark, "stream")
-    st = ingest.IngestStore(spark, f"{root}/store", folder)
-    listing = f"{root}/listing"
-    write_listing(spark, folder, listing)
-    schema = read_table(spark, folder, "landed_files").schema
-    deal_status = Settlement(spark, folder).deal_status
-    plan_stops = _Stops(stops)
-
-    def handle(batch_df: DataFrame, epoch_id: int) -> None:
-        fail = plan_stops.take("before_ledger", epoch_id)
-        ingest.run_batch(spark, folder, st, landed=batch_df, feeds=feeds, batch=f"e{epoch_id:06d}",
-                         fail_before_ledger=fail, deal_status=deal_status)
-        if plan_stops.take("after", epoch_id):
-            raise RuntimeError(f"stopped after batch {epoch_id}")
-
-    while True:
-        q = (
-            spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
-            .parquet(f"{listing}/poll-*")
-            .writeStream.foreachBatch(handle)
-            .option("checkpointLocation", f"{root}/checkpoint")
-            .trigger(availableNow=True)
-            .start()
-        )
-        try:
-            q.awaitTermination()
-            break
-        except Exception as err:
-            if "stopped after batch" in str(err) or "stopped between" in str(err):
-                continue
-            raise
-    return st
+def watch_folders(spark: SparkSession, folder: str, tables: VersionedTables, root: str, stop: Callable[[], bool]) -> None:
+    """Look into each feed's folder at its own interval until ``stop()``."""
+    every = {r.org_name: r.poll_interval_s for r in read_table(spark, folder, "feeds").collect()}
+    due = dict.fromkeys(every, time.monotonic())
+    while not stop():
+        now = time.monotonic()
+        ready = [feed for feed, at in due.items() if at <= now]
+        if ready:
+            poll_folders(spark, folder, tables, root, ready)
+            due |= {feed: now + every[feed] for feed in ready}
+        time.sleep(min(1.0, max(0.0, min(due.values()) - time.monotonic())))

@@ -21,6 +21,12 @@ def test_unpivot_scans_reports_once(spark, small):
     assert not FORBIDDEN.search(plan)
 
 
+def test_file_bytes_are_not_shuffled(spark, small):
+    for df in (Settlement(spark, small).blocks, Settlement(spark, small).files, jobs.file_dedup(spark, small)):
+        plan = physical(df)
+        assert not re.findall(r"(?:Exchange|Sort|Aggregate)[^\n]*content#", plan)
+
+
 def test_pipeline_plans_stay_in_the_jvm(spark, small):
     for df in (jobs.usage_match(spark, small), jobs.monthly_upsert(spark, small),
                ingest.multi_feed_ingest(spark, small), jobs.contract_volume_report(spark, small),
