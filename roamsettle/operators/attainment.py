@@ -40,7 +40,8 @@ UNIT_FAMILY = {"seconds": "voice", "minutes": "voice", "sms": "sms", "KB": "data
                "GB": "data", "TB": "data"}
 
 
-def _lit_map(d: dict) -> Column:
+def lookup_table(d: dict) -> Column:
+    """A constant table as a map column."""
     return F.create_map(*[x for k, v in d.items() for x in (F.lit(k), F.lit(v))])
 
 
@@ -56,7 +57,7 @@ def effective_rate(valid: DataFrame) -> DataFrame:
         return F.coalesce(F.flatten(F.transform(F.col(k)["iot_rates"], rate)), F.array())
 
     rows = valid.select("contract_uuid", F.inline(F.concat(*[per_dir(k) for k in DIRECTIONS])))
-    factor = F.element_at(_lit_map(RATE_UNIT_FACTORS), F.col("rate_type"))
+    factor = F.element_at(lookup_table(RATE_UNIT_FACTORS), F.col("rate_type"))
     eff = F.when((F.col("rate_unit") != 0) & factor.isNotNull(), F.col("rate") / F.col("rate_unit") * factor)
     return rows.select("contract_uuid", "direction", "term_pos", "tier_pos", "term_uuid", "rate_type",
                        eff.alias("effective_rate"))
@@ -108,9 +109,9 @@ def tier_attainment(valid: DataFrame, monthly: DataFrame) -> DataFrame:
                     tier.alias("tier_achieved"), volumes.alias("tier_achieved_volume"))
 
 
-def financial_commitment_attainment(valid: DataFrame, monthly: DataFrame) -> DataFrame:
-    """Amount achieved (volume times service rate, summed as decimals) of
-    every inbound financial commitment, and whether it meets the amount."""
+def _financial_sums(valid: DataFrame, monthly: DataFrame, by: list[str]) -> DataFrame:
+    """``achieved`` (volume times service rate, summed as decimals) per
+    inbound financial commitment and the columns ``by`` of the facts."""
     commits = _inbound(valid, "commitments").where(F.col("t.commitment_type") == "financial")
     rates = commits.select("contract_uuid", "term_pos", F.col("t.uuid").alias("commitment_uuid"),
                            F.posexplode("t.service_rates").alias("sr_pos", "sr")).select(
@@ -121,24 +122,55 @@ def financial_commitment_attainment(valid: DataFrame, monthly: DataFrame) -> Dat
     facts = (
         distinct_facts(monthly).where(F.col("contract_uuid").isNotNull() & F.col("commitment_uuid").isNotNull()
                                       & F.col("service_rate_uuid").isNotNull())
-        .groupBy("contract_uuid", "commitment_uuid", "service_rate_uuid")
+        .groupBy("contract_uuid", "commitment_uuid", "service_rate_uuid", *by)
         # The sum is narrowed back to 28 digits so that the product with the
         # rate keeps 9 decimals (Spark cuts a product wider than 38 digits to
         # 6 decimals).
         .agg(F.sum(F.col("volume").cast("decimal(24,8)")).cast("decimal(28,8)").alias("dvol"))
     )
-    amounts = (
+    return (
         facts.join(rates, ["contract_uuid", "commitment_uuid", "service_rate_uuid"])
-        .groupBy("contract_uuid", "commitment_uuid")
+        .groupBy("contract_uuid", "commitment_uuid", *by)
         .agg(F.sum(F.col("dvol") * F.col("rate").cast("decimal(20,12)")).alias("achieved"))
     )
-    base = commits.select("contract_uuid", F.col("t.uuid").alias("commitment_uuid"), F.col("t.amount").alias("amount"))
-    j = base.join(amounts, ["contract_uuid", "commitment_uuid"], "left")
+
+
+def financial_commitment_attainment(valid: DataFrame, monthly: DataFrame) -> DataFrame:
+    """Amount achieved of every inbound financial commitment, and whether it
+    meets the amount."""
+    base = _inbound(valid, "commitments").where(F.col("t.commitment_type") == "financial").select(
+        "contract_uuid", F.col("t.uuid").alias("commitment_uuid"), F.col("t.amount").alias("amount"))
+    j = base.join(_financial_sums(valid, monthly, []), ["contract_uuid", "commitment_uuid"], "left")
     achieved = F.coalesce(F.col("achieved").cast("double"), F.lit(0.0))
     return j.select("contract_uuid", "commitment_uuid", "amount", achieved.alias("amount_achieved"),
                     (achieved >= F.col("amount")).alias("commitment_met"))
 
 
+def _volume_factor(service: Column, volume_type: Column) -> Column:
+    """Factor from a service's stored unit to a committed one; null if they
+    measure different things."""
+    stored, fam, size = F.element_at(lookup_table(STORED_UNIT), service), lookup_table(UNIT_FAMILY), lookup_table(UNIT_SIZE)
+    same = F.element_at(fam, stored) == F.element_at(fam, volume_type)
+    return F.when(F.coalesce(same, F.lit(False)), F.element_at(size, stored) / F.element_at(size, volume_type))
+
+
+def commitment_amounts(valid: DataFrame, monthly: DataFrame, by: list[str]) -> DataFrame:
+    """Every inbound commitment with its type and ``target``, and what it
+    ``achieved`` per value of the columns ``by`` of the facts (null without
+    usage). ``factor`` brings that to the target's unit."""
+    commits = _inbound(valid, "commitments").select(
+        "contract_uuid", F.col("t.uuid").alias("commitment_uuid"), F.col("t.commitment_type").alias("commitment_type"),
+        F.coalesce("t.amount", F.col("t.volume").cast("double")).alias("target"),
+        F.when(F.col("t.commitment_type") == "financial", F.lit(1.0)).otherwise(_volume_factor(
+            F.get("t.service_rates", F.lit(0))["service"], F.col("t.volume_type"))).alias("factor"))
+    volumes = (distinct_facts(monthly).where(F.col("contract_uuid").isNotNull() & F.col("commitment_uuid").isNotNull())
+               .groupBy("contract_uuid", "commitment_uuid", *by).agg(F.sum("volume").alias("achieved")))
+    amounts = _financial_sums(valid, monthly, by).withColumn("achieved", F.col("achieved").cast("double"))
+    sums = amounts.withColumn("commitment_type", F.lit("financial")).unionByName(
+        volumes.withColumn("commitment_type", F.lit("volume")))
+    return commits.join(sums, ["contract_uuid", "commitment_uuid", "commitment_type"], "left")
+
+
 def volume_commitment_attainment(valid: DataFrame, monthly: DataFrame) -> DataFrame:
     """Volume achieved in the committed unit of every inbound volume
     commitment, and whether it meets the committed volume."""
@@ -147,13 +179,7 @@ def volume_commitment_attainment(valid: DataFrame, monthly: DataFrame) -> DataFr
         F.col("t.volume_type").alias("volume_type"),
         F.get(F.col("t.service_rates"), 0)["service"].alias("service"))
     j = commits.join(_term_volumes(monthly, "commitment_uuid"), ["contract_uuid", "term_uuid"], "left")
-    stored = F.element_at(_lit_map(STORED_UNIT), F.col("service"))
-    fam = _lit_map(UNIT_FAMILY)
-    size = _lit_map(UNIT_SIZE)
-    same = F.element_at(fam, stored) == F.element_at(fam, F.col("volume_type"))
-    raw = F.coalesce(F.col("raw_volume"), F.lit(0.0))
-    achieved = F.when(F.coalesce(same, F.lit(False)),
-                      raw * F.element_at(size, stored) / F.element_at(size, F.col("volume_type")))
+    achieved = F.coalesce(F.col("raw_volume"), F.lit(0.0)) * _volume_factor(F.col("service"), F.col("volume_type"))
     return j.select("contract_uuid", F.col("term_uuid").alias("commitment_uuid"), "volume", "volume_type",
                     achieved.alias("volume_achieved"),
                     F.when(achieved.isNotNull(), achieved >= F.col("volume")).alias("commitment_met"))
@@ -184,50 +210,60 @@ def tap_charges(valid: DataFrame, monthly: DataFrame) -> DataFrame:
 
 
 def enhanced_deal(valid: DataFrame, monthly: DataFrame) -> DataFrame:
-    """Each valid deal's inbound direction with the attainment figures nested
-    into its rates, commitments and TAP rates in their original order; terms
-    without usage get zero figures. One JSON document per contract."""
-    tiers = tier_attainment(valid, monthly)
-    fin = financial_commitment_attainment(valid, monthly)
-    vol = volume_commitment_attainment(valid, monthly)
-    tap = tap_charges(valid, monthly)
-
+    """Each valid deal's whole document with the attainment figures nested into
+    its rates, commitments and TAP rates, in their original order, and with its
+    defaults filled in. Only the direction that usage is matched with has
+    figures; the terms of the others count as unused."""
     def by_contract(df: DataFrame, key: str, fields: list[str], name: str) -> DataFrame:
         # Terms sharing an identifier within a contract have equal figures.
         one = df.groupBy("contract_uuid", key).agg(*[F.any_value(f).alias(f) for f in fields])
         return one.groupBy("contract_uuid").agg(F.map_from_entries(F.collect_list(
             F.struct(F.col(key), F.struct(*fields)))).alias(name))
 
-    figures = (
-        valid.select("contract_uuid")
-        .join(by_contract(tiers, "term_uuid", ["volume_achieved", "tier_achieved", "tier_achieved_volume"], "m_rate"),
+    d = (
+        valid.join(by_contract(tier_attainment(valid, monthly), "term_uuid",
+                               ["volume_achieved", "tier_achieved", "tier_achieved_volume"], "m_rate"), "contract_uuid", "left")
+        .join(by_contract(financial_commitment_attainment(valid, monthly), "commitment_uuid", ["amount_achieved"], "m_fin"),
+              "contract_uuid", "left")
+        .join(by_contract(volume_commitment_attainment(valid, monthly), "commitment_uuid", ["volume_achieved"], "m_vol"),
               "contract_uuid", "left")
-        .join(by_contract(fin, "commitment_uuid", ["amount_achieved", "commitment_met"], "m_fin"), "contract_uuid", "left")
-        .join(by_contract(vol, "commitment_uuid", ["volume_achieved", "commitment_met"], "m_vol"), "contract_uuid", "left")
-        .join(by_contract(tap, "term_uuid", ["paid", "chargeable", "rows"], "m_tap"), "contract_uuid", "left")
+        .join(by_contract(tap_charges(valid, monthly), "term_uuid", ["paid", "chargeable"], "m_tap"), "contract_uuid", "left")
     )
-    d = matching_inbound(valid).select("contract_uuid", "deal_type", "laterality", "start_period", "end_period",
-                                       "client_uuid", "partner_uuid", "match_inbound").join(figures, "contract_uuid")
-    inb = F.col("match_inbound")
-    rates = F.transform(inb["iot_rates"], lambda r: r.withField(
-        "volume_achieved", F.coalesce(F.element_at(F.col("m_rate"), r["uuid"])["volume_achieved"], F.lit(0.0)))
-        .withField("tier_achieved", F.coalesce(F.element_at(F.col("m_rate"), r["uuid"])["tier_achieved"], F.lit(-1)))
-        .withField("tier_achieved_volume", F.coalesce(
-            F.element_at(F.col("m_rate"), r["uuid"])["tier_achieved_volume"],
-            F.transform(r["tiers"], lambda t: F.lit(0.0)))))
-    commits = F.transform(inb["commitments"], lambda c: c.withField(
-        "amount_achieved", F.when(c["commitment_type"] == "financial", F.coalesce(
-            F.element_at(F.col("m_fin"), c["uuid"])["amount_achieved"], F.lit(0.0))))
-        .withField("volume_achieved", F.when(c["commitment_type"] == "volume",
-                                             F.element_at(F.col("m_vol"), c["uuid"])["volume_achieved"]))
-        .withField("commitment_met", F.coalesce(
-            F.element_at(F.col("m_fin"), c["uuid"])["commitment_met"],
-            F.element_at(F.col("m_vol"), c["uuid"])["commitment_met"], F.lit(False))))
-    taps = F.transform(inb["tap_rates"], lambda t: t.withField(
-        "paid", F.coalesce(F.element_at(F.col("m_tap"), t["uuid"])["paid"], F.lit(0.0)))
-        .withField("chargeable", F.coalesce(F.element_at(F.col("m_tap"), t["uuid"])["chargeable"], F.lit(0.0))))
-    enhanced = F.when(inb.isNotNull(), inb.withField("iot_rates", rates).withField("commitments", commits)
-                      .withField("tap_rates", taps))
-    doc = F.struct("deal_type", "laterality", "start_period", "end_period", "client_uuid", "partner_uuid",
-                   enhanced.alias("inbound"))
+    stored_form = F.col("client_to_partner").isNotNull() | F.col("partner_to_client").isNotNull()
+
+    def enhanced(name: str) -> Column:
+        used = {"inbound": ~stored_form, "partner_to_client": stored_form}.get(name, F.lit(False))
+
+        def figure(table: str, term: Column, field: str, unused: Column) -> Column:
+            return F.coalesce(F.when(used, F.element_at(F.col(table), term["uuid"])[field]), unused)
+
+        def rate(r: Column) -> Column:
+            reached = figure("m_rate", r, "tier_achieved", F.lit(-1))
+            volumes = figure("m_rate", r, "tier_achieved_volume", F.transform(r["tiers"], lambda _: F.lit(0.0)))
+            tiers = F.transform(r["tiers"], lambda t, i: t.withField("tier_achieved", i == reached)
+                                .withField("tier_achieved_volume", F.get(volumes, i)))
+            return (r.dropFields("uuid_given").withField("tiers", tiers).withField("tier_achieved", reached)
+                    .withField("volume_achieved", figure("m_rate", r, "volume_achieved", F.lit(0.0))))
+
+        def commitment(c: Column) -> Column:
+            amount = F.when(c["commitment_type"] == "financial", figure("m_fin", c, "amount_achieved", F.lit(0.0)))
+            unused = F.when(~used | F.element_at(F.col("m_vol"), c["uuid"]).isNull(), F.lit(0.0))
+            volume = F.when(c["commitment_type"] == "volume", figure("m_vol", c, "volume_achieved", unused))
+            return (c.dropFields("uuid_given").withField("amount_achieved", amount).withField("volume_achieved", volume)
+                    .withField("service_rates", F.transform(c["service_rates"], lambda s: s.dropFields("uuid_given")))
+                    .withField("committment_met", F.coalesce(amount >= c["amount"], volume >= c["volume"])))
+
+        def tap(t: Column) -> Column:
+            return (t.dropFields("uuid_given").withField("paid", figure("m_tap", t, "paid", F.lit(0.0)))
+                    .withField("chargeable", figure("m_tap", t, "chargeable", F.lit(0.0))))
+
+        own = F.col(name)
+        return F.when(own.isNotNull(), own.dropFields("tap_rate_tax_given")
+                      .withField("iot_rates", F.transform(own["iot_rates"], rate))
+                      .withField("commitments", F.transform(own["commitments"], commitment))
+                      .withField("tap_rates", F.transform(own["tap_rates"], tap))).alias(name)
+
+    period = F.struct(F.col("start_text").alias("start_period"), F.col("end_text").alias("end_period")).alias("contract_period")
+    doc = F.struct("deal_type", period, "contract_template_uuid", "client_uuid", "partner_uuid", "laterality", "direction",
+                   "addendums", *[enhanced(name) for name in DIRECTIONS])
     return d.select("contract_uuid", F.to_json(doc).alias("enhanced_deal"))

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from roamsettle.operators import attainment
 from roamsettle.operators import deals as deal_ops
-from roamsettle.operators import matching, store, usage, validation, volumes
+from roamsettle.operators import matching, pricing, reconciliation, store, usage, validation, volumes
 from roamsettle.plans.settlement import Settlement
-from roamsettle.plans.stored import new_store, retract_files, upsert_monthly
+from roamsettle.plans.stored import added_rows, new_store, restate_late_contracts, retract_files, upsert_monthly
 from roamsettle.sources import landing, reports
 from roamsettle.sources.tables import read_table
 
@@ -448,3 +448,66 @@ def rejects_by_reason(spark: SparkSession, folder: str) -> DataFrame:
         s.rejects.groupBy("org_name", "month", "reason")
         .agg(F.count("*").alias("rows"), F.sum("volume_charged").alias("volume_charged"))
     )
+
+
+# ---------------------------------------------------------------- settling
+
+
+def contract_settlement(spark: SparkSession, folder: str) -> DataFrame:
+    """Charges reported, amount due at the tiers and shortfall per contract."""
+    return pricing.contract_settlement(*_valid_and_monthly(spark, folder))
+
+
+def net_settlement(spark: SparkSession, folder: str) -> DataFrame:
+    """What two networks owe each other per month and currency."""
+    s = Settlement(spark, folder)
+    return pricing.net_settlement(s.monthly, s.parsed)
+
+
+def commitment_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """Every commitment month by month towards its target."""
+    return pricing.commitment_progress(*_valid_and_monthly(spark, folder))
+
+
+def renewal_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Each contract's reported usage priced at its own and the next terms."""
+    s = Settlement(spark, folder)
+    following = pricing.next_contracts(s.valid_deals)
+    own = pricing.priced_usage(s.matched, s.valid_deals)
+    # The same usage, matched as if the next contract governed it.
+    moved = s.lookup.join(following, "contract_uuid").withColumnsRenamed(
+        {"contract_uuid": "own_uuid", "next_contract_uuid": "contract_uuid"})
+    again = matching.match_usage(matching.eligible_usage(s.usage, moved), s.terms)
+    renewed = pricing.priced_usage(again, s.valid_deals).withColumnsRenamed(
+        {"contract_uuid": "next_contract_uuid", "currency_code": "next_currency_code", "due": "next_due",
+         "unrated_charge": "next_unrated_charge"})
+    return own.join(following, "contract_uuid").join(renewed, "next_contract_uuid").select(
+        "contract_uuid", "next_contract_uuid", "currency_code", "due", "unrated_charge", "next_currency_code", "next_due",
+        "next_unrated_charge")
+
+
+def late_contract_restate(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly rows of processed files whose contract arrived or changed later,
+    matched again and upserted."""
+    return restate_late_contracts(new_store(spark, folder), Settlement(spark, folder, only_known=True)).select(
+        *store.UPSERT_COLUMNS, "file_uuid")
+
+
+# ---------------------------------------------------------------- reports on the intake
+
+
+def party_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """What the home and the visited network report about the same traffic."""
+    return reconciliation.party_reconciliation(Settlement(spark, folder).usage)
+
+
+def missing_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Months without a report from a network that reported before and after."""
+    return reconciliation.missing_reports(Settlement(spark, folder).rows)
+
+
+def ingest_run_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Files, stored and rejected rows and pairs without a contract per run."""
+    s = Settlement(spark, folder, only_new=True)
+    return reconciliation.ingest_run_report(
+        s.table("ingest_runs"), s.kept, added_rows(s), s.rejects, s.lookup.where("contract_uuid IS NULL"))

@@ -35,18 +35,19 @@ class Settlement:
 
     ``feeds`` restricts intake to those feed names (all feeds when None).
     ``only_new`` drops, right after dedup, contents already in the ledger, so
-    an ingest run reads and reshapes only new reports. ``landed``, ``ledger``
+    an ingest run reads and reshapes only new reports; ``only_known`` keeps just
+    those. ``landed``, ``ledger``
     and ``monthly`` replace the stored tables of those names.
     """
 
     def __init__(self, spark: SparkSession, folder: str, feeds: list[str] | None = None,
                  landed: DataFrame | None = None, ledger: DataFrame | None = None,
-                 monthly: DataFrame | None = None, only_new: bool = False,
+                 monthly: DataFrame | None = None, only_new: bool = False, only_known: bool = False,
                  deal_status: DataFrame | None = None):
         require_utc(spark)
         self.spark = spark
         self._deal_status = deal_status
-        self.only_new = only_new
+        self.only_new, self.only_known = only_new, only_known
         self.folder = folder
         self.feed_names = feeds
         self._landed = landed
@@ -84,8 +85,9 @@ class Settlement:
         """Distinct accepted contents with their feed configuration, but
         without bytes; written once per plan."""
         kept = landing.kept_files(self.landed, self.feeds)
-        if self.only_new:
-            kept = kept.join(landing.ledger_hashes(self.ledger), "sha_256_hash", "left_anti")
+        if self.only_new or self.only_known:
+            how = "left_anti" if self.only_new else "left_semi"
+            kept = kept.join(landing.ledger_hashes(self.ledger), "sha_256_hash", how)
         return written(kept, "kept-files")
 
     @cached_property
@@ -105,7 +107,7 @@ class Settlement:
     def usage(self) -> DataFrame:
         """Charged long usage with month and destination resolved."""
         u = usage.with_destination(usage.with_month(usage.charged(self.blocks)))
-        keep = ["sha_256_hash", "org_name", "path", "arrived_at", "row_pos", "block", "service_name",
+        keep = ["sha_256_hash", "org_name", "path", "arrived_at", "file_type", "row_pos", "block", "service_name",
                 *usage.LONG_COLUMNS, "month", "month_valid", "destination", "destination_valid"]
         checkpoint_dir(self.spark)
         return u.select(*keep).checkpoint()
@@ -158,7 +160,9 @@ class Settlement:
 
     @cached_property
     def lookup(self) -> DataFrame:
-        return matching.contract_lookup(self.pairs, self.valid_deals)
+        """The contract of every file and pair; written once per plan, as the
+        matching, the rejects and the misses all start from it."""
+        return written(matching.contract_lookup(self.pairs, self.valid_deals), "contract-lookup")
 
     @cached_property
     def eligible(self) -> DataFrame:

@@ -73,6 +73,22 @@ def write_changes(tables: VersionedTables, changes: DataFrame, key: list[str] =
     tables.change(replace={"monthly_facts": (merged, months)}, before_switch=before_switch)
 
 
+def restate_late_contracts(tables: VersionedTables, plan: Settlement) -> DataFrame:
+    """Match the usage of processed files again where the pair's contract is
+    newer than the file's ledger row, and upsert it. ``plan`` covers the known
+    files; only usage of the pairs concerned is matched."""
+    processed = plan.ledger.groupBy("sha_256_hash").agg(
+        F.min_by(F.struct("uuid", "uploaded_at"), F.struct("uploaded_at", "uuid")).alias("f")).select("sha_256_hash", "f.*")
+    newer = (plan.lookup.join(plan.valid_deals.select("contract_uuid", "updated_at"), "contract_uuid")
+             .join(processed, "sha_256_hash").where("updated_at > uploaded_at").select(*plan.lookup.columns))
+    matched = matching.match_usage(matching.eligible_usage(plan.usage, newer), plan.terms)
+    files = processed.select("sha_256_hash", F.col("uuid").alias("file_uuid"))
+    source = store.upsert_source(store.monthly_prepare(matched), files)
+    changes = written(store.upsert_last(source, tables.read("monthly_facts")), "restated")
+    write_changes(tables, changes)
+    return changes
+
+
 # ------------------------------------------------------------------ retraction
 
 
