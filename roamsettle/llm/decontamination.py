@@ -15,12 +15,15 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roamsettle.llm.shared import stored
 from roamsettle.sources.tables import broadcast_if_small
 
 SEED_WORDS = 5              # words that a seed compares; fewer if a short item has fewer equal ones
 OVERLAP_WORDS = 13          # words looked at around a hit; a shorter item counts whole
 EQUAL_PERCENT = 75          # of these must be equal
 BROADCAST_SEEDS = 2_000_000  # up to so many benchmark seeds are sent to all tasks
+# Document ids (8 bytes each) that are sent to all tasks; more are joined with a shuffle.
+BROADCAST_IDS = 4_000_000
 
 
 @lru_cache
@@ -95,7 +98,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     every = sorted({mask for length in lengths for mask in masks(length)})
     hits = (_seeded(docs, "doc_id", _seeds(words, every)).join(broadcast_if_small(known, BROADCAST_SEEDS), "seed")
             .select("doc_id", "item_id", (F.col("start") - F.col("item_start")).alias("shift")).distinct())
-    # Only documents with a hit are read again.
+    hits = stored(hits, "seed-hits")
+    # Only documents with a hit are read again, and only their texts are moved.
+    docs = docs.join(broadcast_if_small(hits.select("doc_id").distinct(), BROADCAST_IDS), "doc_id", "left_semi")
     shift, item = F.col("shift"), F.col("item")
     beside = F.concat(F.array_repeat(F.lit(""), F.greatest(-shift, F.lit(0))),
                       F.slice(_words(F.col("doc_text")), F.greatest(shift, F.lit(0)) + 1, F.size(item)))
@@ -116,4 +121,5 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def remove_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs``, all columns as they are, that hold no passage of
     ``benchmark``."""
-    return docs.join(find_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    leaks = stored(find_leaks(docs, benchmark).select("doc_id").distinct(), "leaks")
+    return docs.join(broadcast_if_small(leaks, BROADCAST_IDS), "doc_id", "left_anti").select(*docs.columns)

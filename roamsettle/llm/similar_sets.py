@@ -278,6 +278,7 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .join(broadcast_if_small(stored(_centres(large, sets), "centres"), BROADCAST_CENTRES), "key")
             .withColumn("differing", F.concat(F.array_except(own, centre), F.array_except(centre, own)))
             .select("key", "node", (shared * F.size("differing") - alone * F.size(own)).alias("excess"),
+                    F.size("differing").alias("differs"),
                     # Similar sets that differ from the centre alike do so in one of the
                     # first of these, as many as they can differ in, and one.
                     F.slice("differing", 1, F.ceil(alone * F.size(own) * (1 + 100 / percent) / shared).cast("int") + 1)
@@ -287,8 +288,15 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         links = links.union(judged.where("linked and node <> nearest.node")
                             .select(F.col("node").alias("a"), F.col("nearest.node").alias("b")))
         # The nearest set itself counts as linked; two linked sets need not meet again.
+        # Sets x and y are similar if twice (100 + percent) times the differences that they
+        # share is no less than their excesses together. The other set's excess is at least
+        # the nearest one's, and above its negative if only sets not linked are to be met.
+        # Sets that share so many have one among the first of each, all but as many, and one.
+        other = F.when(F.col("linked"), -F.col("nearest.excess")).otherwise(F.col("nearest.excess"))
+        share = F.greatest(F.lit(1), F.ceil((F.col("excess") + other) / (2 * shared)))
+        first = F.greatest(F.lit(0), F.col("differs") + 1 - share).cast("int")
         smaller = (judged.withColumn("linked", F.expr("linked or node = nearest.node"))
-                   .select("node", "linked", "key", F.explode("differing").alias("element"))
+                   .select("node", "linked", "key", F.explode(F.slice("differing", F.lit(1), first)).alias("element"))
                    .select("node", "linked", F.xxhash64("key", "element").alias("key")))
         groups = (smaller.groupBy("key").agg(F.count("*").alias("n"), F.min("linked").alias("settled"),
                                              F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("who"))
