@@ -17,7 +17,7 @@ from roamsettle.operators import attainment
 from roamsettle.operators import deals as deal_ops
 from roamsettle.operators import matching, pricing, reconciliation, store, usage, validation, volumes
 from roamsettle.plans.settlement import Settlement
-from roamsettle.plans.stored import added_rows, new_store, restate_late_contracts, retract_files, upsert_monthly
+from roamsettle.plans.stored import added_rows, correct_reports, new_store, restate_late_contracts, retract_files, upsert_monthly
 from roamsettle.sources import landing, reports
 from roamsettle.sources.tables import read_table
 
@@ -506,6 +506,14 @@ def missing_reports(spark: SparkSession, folder: str) -> DataFrame:
     return reconciliation.missing_reports(Settlement(spark, folder).rows)
 
 
+def report_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """What each corrected report changes; the stored tables then hold the
+    corrections in place of the versions before."""
+    s = Settlement(spark, folder)
+    correct_reports(spark, folder, new_store(spark, folder), s)
+    return reconciliation.version_changes(s.version_usage)
+
+
 def ingest_run_report(spark: SparkSession, folder: str) -> DataFrame:
     """Files, stored and rejected rows and pairs without a contract per run."""
     s = Settlement(spark, folder, only_new=True)

@@ -90,11 +90,23 @@ class Settlement:
             kept = kept.join(landing.ledger_hashes(self.ledger), "sha_256_hash", how)
         return written(kept, "kept-files")
 
+    @cached_property
+    def versions(self) -> DataFrame:
+        """All versions of all accepted paths, without bytes; written once per plan."""
+        return written(landing.report_versions(self.landed, self.feeds), "report-versions")
+
     @cached_property
     def files(self) -> DataFrame:
         """Kept contents split into header and data lines."""
         return reports.with_lines(landing.with_content(self.kept, self.landed))
 
+    @cached_property
+    def version_usage(self) -> DataFrame:
+        """Charged long usage of all versions of the paths that were corrected."""
+        several = self.versions.where("corrects OR replaced_at IS NOT NULL")
+        files = reports.with_lines(landing.with_content(several, self.landed))
+        return usage.with_month(usage.long_usage(files, self.table("country_names")))
+
     @cached_property
     def rows(self) -> DataFrame:
         return usage.report_rows(self.files, self.table("country_names"))

@@ -92,17 +92,23 @@ def restate_late_contracts(tables: VersionedTables, plan: Settlement) -> DataFra
 # ------------------------------------------------------------------ retraction
 
 
-def retract_files(tables: VersionedTables, files: DataFrame, delete_links: bool = False) -> DataFrame:
-    """Remove the ledger rows ``files(uuid)`` and all that depends on them from
-    the four tables, in one step; returns the rows concerned."""
+def _retraction(tables: VersionedTables, files: DataFrame, delete_links: bool = False) -> tuple[DataFrame, dict]:
+    """The rows that a retraction concerns, and what it puts into the tables."""
     tables.divide("monthly_facts", "daily_facts")
     gone = files.select(F.col("uuid").alias("file_uuid")).distinct()
     months = {t: _months(tables.read(t).join(gone, "file_uuid", "left_semi")) for t in ("monthly_facts", "daily_facts")}
     after = store.file_retract_plan(files, *[tables.read(t) for t in ADOPTED], delete_links=delete_links)
-    affected = written(after["affected"], "retracted")
-    tables.change(replace={
+    return after["affected"], {
         "file_ledger": after["file_ledger"], "subscriber_links": after["subscriber_links"],
-        **{t: (tables.read(t, m).join(gone, "file_uuid", "left_anti"), m) for t, m in months.items()}})
+        **{t: (tables.read(t, m).join(gone, "file_uuid", "left_anti"), m) for t, m in months.items()}}
+
+
+def retract_files(tables: VersionedTables, files: DataFrame, delete_links: bool = False) -> DataFrame:
+    """Remove the ledger rows ``files(uuid)`` and all that depends on them from
+    the four tables, in one step; returns the rows concerned."""
+    affected, replace = _retraction(tables, files, delete_links)
+    affected = written(affected, "retracted")
+    tables.change(replace=replace)
     return affected
 
 
@@ -116,6 +122,16 @@ def added_rows(plan: Settlement) -> DataFrame:
     return store.upsert_last(plan.upsert_source(), plan.monthly, files=plan.file_uuids)
 
 
+def _additions(plan: Settlement) -> dict[str, DataFrame]:
+    """What the plan's new contents add to each table."""
+    return {
+        "monthly_facts": added_rows(plan),
+        "usage_rejects": plan.rejects,
+        "contract_misses": matching.contract_lookup_misses(plan.lookup, plan.table("deals"), plan.deal_status),
+        "file_ledger": landing.ledger_additions(plan.kept),
+    }
+
+
 def ingest_files(spark: SparkSession, folder: str, tables: VersionedTables, landed: DataFrame | None = None,
                  feeds: list[str] | None = None, seen: DataFrame | None = None, before_switch: Callable[[], None] = lambda: None) -> bool:
     """Take up the contents of ``landed`` (the stored listing when None) that
@@ -129,16 +145,30 @@ def ingest_files(spark: SparkSession, folder: str, tables: VersionedTables, land
         if remember:
             tables.change(append=remember)
         return False
-    tables.change(append={
-        "monthly_facts": added_rows(plan),
-        "usage_rejects": plan.rejects,
-        "contract_misses": matching.contract_lookup_misses(plan.lookup, plan.table("deals"), plan.deal_status),
-        "file_ledger": landing.ledger_additions(plan.kept),
-        **remember,
-    }, before_switch=before_switch)
+    tables.change(append=_additions(plan) | remember, before_switch=before_switch)
     return True
 
 
+def correct_reports(spark: SparkSession, folder: str, tables: VersionedTables, plan: Settlement,
+                    before_switch: Callable[[], None] = lambda: None) -> None:
+    """Put corrected reports in place of the versions that they replace.
+
+    Contents that no path holds any more are retracted with all that depends on
+    them, and corrections that the ledger doesn't have are taken up, in one
+    step. ``plan`` holds the listing with all versions. A rerun changes nothing.
+    """
+    current = plan.versions.where("replaced_at IS NULL")
+    replaced = (plan.versions.where("replaced_at IS NOT NULL").select("sha_256_hash").distinct()
+                .join(current, "sha_256_hash", "left_anti"))
+    ledger = tables.read("file_ledger")
+    gone = written(ledger.join(replaced, "sha_256_hash", "left_semi").select("uuid"), "replaced-files")
+    new = Settlement(spark, folder, landed=plan.landed.join(current.where("corrects"), "row_id", "left_semi"),
+                     ledger=ledger, monthly=tables.read("monthly_facts"), only_new=True)
+    if gone.isEmpty() and new.kept.isEmpty():
+        return
+    tables.change(replace=_retraction(tables, gone)[1], append=_additions(new), before_switch=before_switch)
+
+
 def rows_ingested(tables: VersionedTables, before: DataFrame) -> DataFrame:
     """Stored monthly rows of the files that came into the ledger since it held
     the rows ``before``, with each file's fingerprint and feed."""

@@ -13,7 +13,7 @@ the listing by ``row_id``, which names a row of the stored listing for good.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roamsettle.functions.columns import uuid_from_text
@@ -135,13 +135,41 @@ def kept_files(landed: DataFrame, feeds: DataFrame) -> DataFrame:
         .agg(F.min_by(F.struct(*carried), F.struct("arrived_at", *[c for c in carried if c in ("path", "row_id")])).alias("k"))
         .select("sha_256_hash", "k.*")
     )
-    return kept.join(feeds.select(*FEED_COLUMNS), "org_name").select(
-        "sha_256_hash", *carried, *[c for c in FEED_COLUMNS if c != "org_name"],
+    return _with_feed(kept, feeds)
+
+
+def _with_feed(files: DataFrame, feeds: DataFrame) -> DataFrame:
+    """Add the feed's configuration and what the file's name tells."""
+    return files.join(feeds.select(*FEED_COLUMNS), "org_name").select(
+        *files.columns, *[c for c in FEED_COLUMNS if c != "org_name"],
         *_name_metadata(F.col("name"), F.col("owner_position"), F.col("pmn_code_length"),
                         F.col("home_pattern"), F.col("visiting_pattern")),
     )
 
 
+def report_versions(landed: DataFrame, feeds: DataFrame) -> DataFrame:
+    """Every version of every accepted path, without its bytes.
+
+    A path's versions are its arrivals in order, but for those that only repeat
+    the bytes of the arrival before. ``corrects`` tells that an earlier version
+    exists, ``replaced_at`` when the next one came (null for the current one).
+    """
+    found = (
+        _accepted(with_fingerprint(landed).drop("content"), feeds)
+        .groupBy("path", "arrived_at")
+        .agg(F.min(F.struct("row_id", "sha_256_hash", "name", "org_name", "length")).alias("v"))
+    )
+    arrivals = Window.partitionBy("path").orderBy("arrived_at")
+    changed = (
+        found.select("path", "arrived_at", "v.*", F.lag("v.sha_256_hash").over(arrivals).alias("_before"))
+        .where("_before IS NULL OR _before <> sha_256_hash")
+    )
+    versions = changed.select(
+        *[c for c in changed.columns if c != "_before"], F.col("_before").isNotNull().alias("corrects"),
+        F.lead("arrived_at").over(arrivals).alias("replaced_at"))
+    return _with_feed(versions, feeds)
+
+
 def with_content(files: DataFrame, landed: DataFrame) -> DataFrame:
     """Add the bytes of chosen listing rows. The list of chosen rows travels to
     the bytes as long as it is below Spark's broadcast threshold."""
