@@ -96,7 +96,7 @@ class Encoder:
         """Ids of all texts, each followed by ``end_id``, and the row offsets."""
         pieces, counts = _pieces(texts)
         coded = pieces.dictionary_encode()
-        place = self._places(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
+        place = self._places(coded.dictionary.to_numpy(zero_copy_only=False).tolist())[coded.indices.to_numpy()]
         # The end id is one more piece, behind those in the memory.
         ids, ends = np.append(self.ids, np.int32(end_id)), np.append(self.ends, len(self.ids) + 1)
         last = np.cumsum(counts)
