@@ -80,6 +80,31 @@ def test_packing_places_every_token_once(documents):
         assert total <= 2048 and total & (total - 1) == 0
 
 
+def test_packing_brings_related_documents_together(spark):
+    """Made-up documents on 30 subjects, stored far from each other."""
+    chance = random.Random(8)
+    subjects = [[prose(chance, 1, "bcdfghjklmnpqrstvwxz") for _ in range(40)] for _ in range(30)]
+    common = prose(chance, 200).split()
+    rows = [(i, " ".join(chance.choice(subjects[i % 30] if chance.random() < 0.4 else common) for _ in range(60)))
+            for i in range(1500)]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = spark.createDataFrame(rows, "doc_id int, text string").repartition(6)
+    pieces = packing.pack_documents(docs, path, 1, keep_ids=False).toPandas()
+    assert pieces.groupby("doc_id").length.sum().eq(pieces.groupby("doc_id").doc_tokens.first()).all()
+    subject = pieces.doc_id % 30
+    most = pieces.groupby(["sequence_id", subject]).length.sum().groupby("sequence_id").max().sum()
+    assert most / pieces.length.sum() > 0.7     # by chance it would be below 0.2
+
+
+def test_packing_an_empty_table_and_many_tiny_texts(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    nothing = spark.createDataFrame([], "doc_id int, text string")
+    assert packing.pack_documents(nothing, path, 1).count() == 0
+    tiny = spark.range(6000).selectExpr("id as doc_id", "if(id % 2 = 0, 'a', null) as text")
+    pieces = packing.pack_documents(tiny, path, 1, keep_ids=False).toPandas()
+    assert pieces.length.sum() == 9000 and pieces.groupby("sequence_id").length.sum().max() == 2048
+
+
 def plain_counts(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
     windows = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
