@@ -72,7 +72,8 @@ def _ids(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _counted(ids: np.ndarray, lengths: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, token and number of every distinct token of every row, in order."""
-    keys = np.repeat(np.arange(len(lengths)) * np.int64(width), lengths) + ids
+    kind = np.int32 if len(lengths) * width < 1 << 31 else np.int64     # the narrower sorts faster
+    keys = np.repeat(np.arange(len(lengths), dtype=kind) * kind(width), lengths) + ids.astype(kind, copy=False)
     keys.sort()
     first = np.flatnonzero(np.diff(keys, prepend=-1))
     return keys[first] // width, keys[first] % width, np.diff(first, append=len(keys))

@@ -5,12 +5,15 @@ split a text into words before they merge bytes. A space or line feed right
 before a word never belongs to what precedes it, nor does a full stop or comma
 to the letter before it, so the ids of a text are the ids of its pieces, cut at
 those places, in order. Natural text repeats its words, so pieces are encoded
-once and looked up.
+once and looked up. Plain words go straight to the vocabulary's merge rules:
+whatever the tokenizer does to a text before them, it does to such a word letter
+by letter.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from itertools import chain
 
 import numpy as np
@@ -19,8 +22,9 @@ import pyarrow as pa
 from roamsettle.llm.arrays import string_bytes
 
 # Pieces and ids remembered by one task; the memory is emptied beyond either.
-MEMORY_PIECES, MEMORY_IDS = 600_000, 8_000_000
+MEMORY_PIECES, MEMORY_IDS = 1_000_000, 8_000_000
 JOINED = 20         # pieces encoded in one call
+PLAIN_WORD = re.compile("[ ]?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 # Bytes after which a text may be cut before the white space: all but ASCII
 # white space, the first bytes of other white space, and "<", which starts the
 # names of special tokens.
@@ -57,12 +61,27 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.mark, token = max(self.tokenizer.get_added_tokens_decoder().items())
         self.mark_text = token.content
+        self.merge = self.tokenizer.model.tokenize
+        letters = {c: self._prepared(c) for c in map(chr, range(256)) if PLAIN_WORD.fullmatch(c)}
+        self.letters = str.maketrans(letters | {" ": self._prepared(" a").removesuffix(letters["a"])})
         self._forget()
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
         self.ids, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
+    def _prepared(self, text: str) -> str:
+        """A text as it reaches the merge rules."""
+        if self.tokenizer.normalizer:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        return "".join(word for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text))
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all plain words and the number of ids of each."""
+        merge, letters = self.merge, self.letters
+        found = [[t.id for t in merge(w.translate(letters))] for w in words]
+        return np.fromiter(chain.from_iterable(found), np.int32), np.array(list(map(len, found)))
+
     def _encode(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all pieces and the number of ids of each. A special token
         behind a piece ends it as the end of a text does."""
@@ -83,12 +102,15 @@ class Encoder:
             self._forget()
         known, ids, ends = self.known, [self.ids], [self.ends]
         new = [p for p in pieces if p not in known]
-        for start in range(0, len(new), 5000):
-            part = new[start:start + 5000]
-            coded, lengths = self._encode(part)
-            known.update(zip(part, range(len(known), len(known) + len(part))))
-            ids.append(coded)
-            ends.append(ends[-1][-1] + np.cumsum(lengths, dtype=np.int64))
+        plain = [p for p in new if PLAIN_WORD.fullmatch(p)]
+        known.update(zip(plain, range(len(known), len(known) + len(plain))))
+        other = [p for p in new if p not in known]
+        known.update(zip(other, range(len(known), len(known) + len(other))))
+        for encode, group in (self._encode_words, plain), (self._encode, other):
+            for start in range(0, len(group), 5000):
+                coded, lengths = encode(group[start:start + 5000])
+                ids.append(coded)
+                ends.append(ends[-1][-1] + np.cumsum(lengths, dtype=np.int64))
         self.ids, self.ends = np.concatenate(ids), np.concatenate(ends)
         return np.fromiter(map(known.__getitem__, pieces), np.int64, len(pieces))
 

@@ -36,7 +36,8 @@ def documents(spark):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoder_equals_tokenizer(name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
-    texts = [t or "" for t in ODD] + [prose(random.Random(1), 50)]
+    texts = [t or "" for t in ODD] + [prose(random.Random(1), 50),
+        "Çà ÉTÉ straße ÿÀ don't we'LL naïve, e\u0301te\u0301 ªº µm ×÷ İx Ωσς I’m a_b x9y " + prose(random.Random(2), 300, "aéÉßTHEñ")]
     ids, ends = Encoder(path).encode(pa.array(texts), 2)
     plain = Tokenizer.from_file(path)
     for text, a, b in zip(texts, ends[:-1], ends[1:]):
