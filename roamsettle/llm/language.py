@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roamsettle.llm.arrays import slices, text_of
-from roamsettle.llm.ngrams import character_ngrams, frequencies, row_means
+from roamsettle.llm.ngrams import character_ngrams, frequencies, mean_weights
 from roamsettle.llm.samples import labelled_texts, sample_labels
 
 SAMPLE_PER_LANGUAGE = 400   # labelled texts per language that reach the trainer
@@ -40,7 +40,7 @@ class LanguageModel:
         lower, total = pc.utf8_lower(texts), self.bias
         for size, weights in zip(SIZES, self.weights):
             index, ends = character_ngrams(lower, size, BITS)
-            total = total + row_means(weights[index], ends)
+            total = total + mean_weights(weights, index, ends)
         return _softmax(total / self.temperature)
 
 

@@ -12,6 +12,7 @@ import pyarrow as pa
 from roamsettle.llm.arrays import split_words, string_bytes
 
 _MULTIPLIERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F, 0x165667B1], np.uint32)
+BLOCK = 1 << 17     # n-grams whose weights are looked up at a time
 
 
 def characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -64,6 +65,21 @@ def row_means(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return out
 
 
+def mean_weights(weights: np.ndarray, index: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Mean of the rows of ``weights`` that ``index`` names, for each text; 0
+    for texts without any. They are looked up in blocks, so the longest text
+    takes no more memory than its index."""
+    counts = np.diff(ends)
+    full = np.flatnonzero(counts)
+    first, out = ends[full], np.zeros((len(counts), weights.shape[1]))
+    for a in range(0, len(index), BLOCK):
+        block = slice(np.searchsorted(first, a, side="right") - 1, np.searchsorted(first, a + BLOCK))
+        at = np.maximum(first[block], a) - a
+        out[full[block]] += np.add.reduceat(weights[index[a:a + BLOCK]], at, axis=0, dtype=np.float64)
+    out[full] /= counts[full][:, None]
+    return out
+
+
 def frequencies(index: np.ndarray, ends: np.ndarray, width: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """Distinct n-grams of each row with their relative frequencies."""
     out = []

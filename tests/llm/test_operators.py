@@ -14,7 +14,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from roamsettle.llm import (decontamination, language, licences, line_quality, packing, page_text, quality_rules,
+from roamsettle.llm import (decontamination, language, licences, line_quality, ngrams, packing, page_text, quality_rules,
                             token_files, url_filter)
 from roamsettle.llm.tokens import Encoder
 
@@ -106,6 +106,30 @@ def test_packing_an_empty_table_and_many_tiny_texts(spark):
     assert pieces.length.sum() == 9000 and pieces.groupby("sequence_id").length.sum().max() == 2048
 
 
+def test_mean_weights_over_several_blocks(monkeypatch):
+    monkeypatch.setattr(ngrams, "BLOCK", 7)
+    chance = np.random.RandomState(5)
+    for lengths in [0, 3, 7, 0, 0, 30, 4, 1, 0], [7, 7], [0], []:
+        ends = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
+        index, weights = chance.randint(0, 50, ends[-1]), chance.rand(50, 3)
+        plain = [weights[index[a:b]].mean(axis=0) if b > a else np.zeros(3) for a, b in zip(ends, ends[1:])]
+        assert np.allclose(ngrams.mean_weights(weights, index, ends), np.reshape(plain, (len(lengths), 3)))
+
+
+def test_languages_of_odd_texts(spark, documents):
+    """Made-up languages that differ in their letters."""
+    chance = random.Random(4)
+    rows = [(i, prose(chance, 30, "abcde" if i % 2 else "vwxyz"), "one" if i % 2 else "two") for i in range(80)]
+    model = language.train_languages(spark.createDataFrame(rows, "doc_id int, text string, lang string"))
+    new = [(i, prose(chance, 12, "abcde" if i % 2 else "vwxyz"), None) for i in range(40)] + [(40, None, 1), (41, " 12", 1)]
+    found = language.predict_languages(spark.createDataFrame(new, "doc_id int, text string, score int"), model).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {i: "one" if i % 2 else "two" for i in range(40)} | {40: "und", 41: "und"}
+    kept = language.keep_languages(documents, model, 0.0)
+    assert kept.columns == documents.columns
+    assert kept.count() == documents.where("text rlike '[a-zA-Z]'").count()
+    assert language.predict_languages(documents.limit(0), model).count() == 0
+
+
 def plain_counts(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
     windows = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
