@@ -18,8 +18,10 @@ other. The number of n-grams in which a set differs from the centre settles
 most pairs: if two sets are near enough to the centre they are similar. Any
 other similar pair agrees on an n-gram in which both differ from the centre, so
 those sets meet again in a smaller group for that n-gram, which holds half of
-the former group at most. Groups of a few sets are compared outright. Work and rows follow the number of differences, never
-the pairs of a group.
+the former group at most. They meet on their rarest differences only, and only
+if they can share enough of them. Groups of up to some hundred sets are compared
+outright, in memory that is bounded. Work and rows follow the number of
+differences, never the pairs of a large group.
 """
 
 from __future__ import annotations
@@ -41,7 +43,10 @@ SKETCHED_SETS = 256     # meetings of more sets are not looked at by sketches
 SEEN_SETS = 500_000     # set identities that a task remembers
 BROADCAST_IDS = 1_000_000   # up to so many names of sets are sent to all tasks
 BROADCAST_CENTRES = 2_000   # and up to so many centres
-CENTRE_SETS = 25        # sets that decide on the centre of a group; no more are compared outright
+CENTRE_SETS = 25        # sets that decide on the centre of a group
+OUTRIGHT_SETS = 256     # groups of no more sets are compared outright,
+OUTRIGHT_GRAMS = 2_000_000  # unless they hold more n-grams than this and more than CENTRE_SETS sets
+COLUMNS = 8192          # n-grams looked at together when sets are compared outright
 PARTS = 2           # partitions of a group, of which one may differ
 SEEDS = 12          # partitionings tried for sets that leave partitions empty
 
@@ -246,29 +251,67 @@ def _links_of_group(group: pa.Table, percent: int) -> pa.Table:
     """Links that connect the similar sets of one small group."""
     held = group.column("shingles").combine_chunks()
     nodes, sizes = group.column("node").to_numpy(), np.diff(held.offsets.to_numpy())
-    found, column = np.unique(held.flatten().to_numpy(), return_inverse=True)
-    holds = np.zeros((len(nodes), len(found)), np.float32)
-    holds[np.repeat(np.arange(len(nodes)), sizes), column] = 1
-    common = (holds @ holds.T).astype(np.int64)
+    _, column, holders = np.unique(held.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    row, several = np.repeat(np.arange(len(nodes)), sizes), holders[column] > 1
+    row, column = row[several], (np.cumsum(holders > 1) - 1)[column[several]]
+    order = np.argsort(column)
+    row, column = row[order], column[order]
+    common = np.zeros((len(nodes), len(nodes)), np.int64)
+    for start in range(0, int(column.max(initial=-1)) + 1, COLUMNS):
+        a, b = np.searchsorted(column, [start, start + COLUMNS])
+        holds = np.zeros((len(nodes), COLUMNS), np.float32)
+        holds[row[a:b], column[a:b] - start] = 1
+        common += (holds @ holds.T).astype(np.int64)
+    common[np.diag_indices(len(nodes))] = sizes
     similar = 100 * common >= percent * (sizes[:, None] + sizes[None] - common)
     first = _connected(similar)
     others = first != np.arange(len(first))
     return pa.table({"a": pa.array(nodes[others]), "b": pa.array(nodes[first[others]])})
 
 
+def _shared_differences(apart: DataFrame, percent: int) -> DataFrame:
+    """The differences on which sets of a group have to meet again, from a row
+    for each ``element`` in which a set differs from the centre.
+
+    At most ``missing`` differences of a set are not shared with a similar one,
+    so the two share one of the first of each, as many and one, in any order
+    common to the group. The order begins with differences on which nobody has
+    to meet, which need no rows, and goes on with the rarest.
+
+    Two sets share no more differences than either has to meet on. ``reach`` is
+    what that makes of a set's excess at best: unless it and the other set's
+    excess add up to no more than 0, the two aren't similar.
+    """
+    held = (apart.groupBy("key", "element").agg(F.count("*").alias("holders"), F.min("linked").alias("settled"))
+            .where("holders > 1 and not settled").drop("settled"))
+    own = Window.partitionBy("key", "node")
+    first = stored(
+        apart.join(broadcast_if_small(stored(held, "held"), BROADCAST_IDS), ["key", "element"])
+        .withColumn("open", F.count("*").over(own))
+        .withColumn("place", F.col("differs") - F.col("open") + F.row_number().over(own.orderBy("holders", "element")))
+        .where("place <= missing + 1")
+        .select("key", "element", "node", "grams", "linked", "excess",
+                (F.col("excess") - 2 * (100 + percent) * F.col("open")).alias("reach")),
+        "first-differences")
+    best = stored(first.groupBy("key", "element").agg(F.min("excess").alias("least"), F.min("reach").alias("farthest")), "best")
+    return (first.join(broadcast_if_small(best, BROADCAST_IDS), ["key", "element"])
+            .where("excess + farthest <= 0 and reach + least <= 0"))
+
+
 def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links that connect all similar sets among those that share a group:
     ``members`` has the ``node`` of each set in the group ``key``, and the
-    group's size ``n``."""
+    numbers of the group's sets and n-grams, ``n`` and ``grams``."""
     links = members.select(F.col("node").alias("a"), F.col("node").alias("b")).where("false")
     own, centre, alone, shared = F.col("shingles"), F.col("centre"), F.lit(100 - percent), F.lit(100 + percent)
+    few = (F.col("n") <= CENTRE_SETS) | (F.col("n") <= OUTRIGHT_SETS) & (F.col("grams") <= OUTRIGHT_GRAMS)
     while not members.isEmpty():
         # The members' names are small next to their n-grams, which so stay where they are.
-        small = sets.join(broadcast_if_small(members.where(F.col("n") <= CENTRE_SETS), BROADCAST_IDS), "node").select(
+        small = sets.join(broadcast_if_small(members.where(few), BROADCAST_IDS), "node").select(
             "key", "node", "shingles")
         links = links.union(stored(small.groupBy("key").applyInArrow(
             lambda group: _links_of_group(group, percent), "a bigint, b bigint"), "small-links"))
-        large = members.where(F.col("n") > CENTRE_SETS).select("key", "node")
+        large = members.where(~few).select("key", "node")
         if large.isEmpty():
             break
         # Sets x and y are similar if (100 + percent) * |x ^ y| <= (100 - percent) * (|x| + |y|),
@@ -278,12 +321,10 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .join(broadcast_if_small(stored(_centres(large, sets), "centres"), BROADCAST_CENTRES), "key")
             .withColumn("differing", F.concat(F.array_except(own, centre), F.array_except(centre, own)))
             .select("key", "node", (shared * F.size("differing") - alone * F.size(own)).alias("excess"),
-                    F.size("differing").alias("differs"),
-                    # Similar sets that differ from the centre alike do so in one of the
-                    # first of these, as many as they can differ in, and one.
-                    F.slice("differing", 1, F.ceil(alone * F.size(own) * (1 + 100 / percent) / shared).cast("int") + 1)
-                    .alias("differing")), "compared")
-        nearest = compared.groupBy("key").agg(F.min(F.struct("excess", "node")).alias("nearest"))
+                    # No more of the differences can be missing from a similar set.
+                    F.ceil(alone * F.size(own) * (1 + 100 / percent) / shared).alias("most"), F.size(own).alias("grams"), "differing"),
+            "compared")
+        nearest = compared.groupBy("key").agg(F.min(F.struct("excess", "node")).alias("nearest"), F.max("excess").alias("farthest"))
         judged = compared.join(nearest, "key").withColumn("linked", F.col("excess") + F.col("nearest.excess") <= 0)
         links = links.union(judged.where("linked and node <> nearest.node")
                             .select(F.col("node").alias("a"), F.col("nearest.node").alias("b")))
@@ -291,18 +332,20 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         # Sets x and y are similar if twice (100 + percent) times the differences that they
         # share is no less than their excesses together. The other set's excess is at least
         # the nearest one's, and above its negative if only sets not linked are to be met.
-        # Sets that share so many have one among the first of each, all but as many, and one.
         other = F.when(F.col("linked"), -F.col("nearest.excess")).otherwise(F.col("nearest.excess"))
         share = F.greatest(F.lit(1), F.ceil((F.col("excess") + other) / (2 * shared)))
-        first = F.greatest(F.lit(0), F.col("differs") + 1 - share).cast("int")
-        smaller = (judged.withColumn("linked", F.expr("linked or node = nearest.node"))
-                   .select("node", "linked", "key", F.explode(F.slice("differing", F.lit(1), first)).alias("element"))
-                   .select("node", "linked", F.xxhash64("key", "element").alias("key")))
-        groups = (smaller.groupBy("key").agg(F.count("*").alias("n"), F.min("linked").alias("settled"),
+        apart = stored(
+            judged.where(F.col("farthest") + F.col("nearest.excess") > 0)
+            .select("key", "node", "grams", "excess", F.expr("linked or node = nearest.node").alias("linked"),
+                    F.size("differing").alias("differs"), F.least(F.size("differing") - share, F.col("most")).alias("missing"),
+                    F.explode("differing").alias("element")), "differences")
+        smaller = _shared_differences(apart, percent).select(
+            "node", "grams", "linked", F.xxhash64("key", "element").alias("key"))
+        groups = (smaller.groupBy("key").agg(F.count("*").alias("n"), F.sum("grams").alias("grams"), F.min("linked").alias("settled"),
                                              F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("who"))
                   .where("n > 1 and not settled")
-                  .groupBy("n", "who").agg(F.min("key").alias("key")))  # groups of the same sets once
-        members = stored(smaller.join(groups, "key").select("key", "node", "n"), "members")
+                  .groupBy("n", "grams", "who").agg(F.min("key").alias("key")))  # groups of the same sets once
+        members = stored(smaller.drop("grams").join(groups, "key").select("key", "node", "n", "grams"), "members")
     return links
 
 
@@ -323,10 +366,11 @@ def similar_texts(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFram
         .where("first <> last").select("node", F.xxhash64("first", "last", "who").alias("key")).distinct(), "meetings")
     met = connected_components(_near_meetings(meetings, worded, percent))
     grouped = met.union(met.select("component", "component").distinct()).toDF("node", "key")
-    chosen = (worded.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-              .join(grouped, "node", "left_semi"))
-    sets = stored(_sets(docs.join(broadcast_if_small(chosen, BROADCAST_IDS), "doc_id"), size), "sets")
-    members = stored(grouped.join(grouped.groupBy("key").agg(F.count("*").alias("n")), "key"), "members")
+    chosen = stored(worded.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("grams"))
+                    .join(grouped, "node"), "chosen")
+    sets = stored(_sets(docs.join(broadcast_if_small(chosen.select("doc_id", "node"), BROADCAST_IDS), "doc_id"), size), "sets")
+    volumes = chosen.groupBy("key").agg(F.count("*").alias("n"), F.sum("grams").alias("grams"))
+    members = stored(chosen.select("key", "node").join(volumes, "key"), "members")
     joined = connected_components(_links(members, sets, percent))
     # Few sets are similar to another; all others are groups of their own.
     grouped = worded.join(joined, "node", "left").select(

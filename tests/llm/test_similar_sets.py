@@ -54,6 +54,38 @@ def test_groups_equal_all_pairs(spark, size, percent):
     assert kept.columns == docs.columns and kept.count() == len({r.component_id for r in got})
 
 
+def edited_copies(n):
+    """Copies of one made-up text with up to a tenth of the words replaced:
+    slightly edited ones are similar, heavily edited ones only share gaps."""
+    chance = random.Random(3)
+    first = [f"w{i}" for i in range(120)]
+    return [(i, " ".join(f"x{chance.randrange(10**9)}" if chance.random() < i % 10 / 90 else w for w in first)) for i in range(n)]
+
+
+@pytest.mark.parametrize("size, percent", [(3, 90), (5, 80)])
+def test_large_groups_equal_all_pairs(spark, monkeypatch, size, percent):
+    monkeypatch.setattr(similar_sets, "OUTRIGHT_SETS", 0)      # so that groups of some dozen sets count as large
+    monkeypatch.setattr(similar_sets, "COLUMNS", 16)
+    rows = made_up_texts() + [(i + 1000, t) for i, t in edited_copies(120)]
+    got = similar_sets.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), size, percent).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == all_pairs(rows, size, percent)
+
+
+def test_sets_of_a_large_group_meet_again_only_where_they_can_be_similar(spark, monkeypatch):
+    met, stored = [], similar_sets.stored
+
+    def counted(df, name):
+        table = stored(df, name)
+        if name == "members":
+            met.append(table.count())
+        return table
+
+    monkeypatch.setattr(similar_sets, "stored", counted)
+    docs = spark.createDataFrame(edited_copies(1200), "doc_id long, text string")
+    assert similar_sets.similar_documents(docs).count() == 1200
+    assert met[0] > similar_sets.OUTRIGHT_SETS and sum(met[1:]) < 3 * met[0]
+
+
 def test_one_row_is_kept_of_repeated_and_shared_identifiers(spark):
     one, two, three = (" ".join(f"{name}{i}" for i in range(30)) for name in "abc")
     rows = [(1, one), (1, one), (2, one), (2, two), (3, two), (3, three), (3, three), (4, None), (4, None), (5, ""), (None, three),
