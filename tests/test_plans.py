@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import re
 
+from roamsettle.operators import store
 from roamsettle.plans import ingest, jobs
 from roamsettle.plans.settlement import Settlement
 
@@ -27,6 +28,16 @@ def test_file_bytes_are_not_shuffled(spark, small):
         assert not re.findall(r"(?:Exchange|Sort|Aggregate)[^\n]*content#", plan)
 
 
+def test_monthly_table_is_filtered_where_it_lies(spark, tmp_path):
+    plan = Settlement(spark, str(tmp_path), ledger=spark.createDataFrame(
+        [("known", "a", None)], "uuid string, sha_256_hash string, uploaded_at timestamp"))
+    plan.usage = spark.createDataFrame([("a",), ("a",), ("b",)], "sha_256_hash string")
+    spark.createDataFrame([("known", 1.0), ("other", 2.0)], "file_uuid string, volume double").write.parquet(f"{tmp_path}/facts")
+    touched = store.touched_target(spark.read.parquet(f"{tmp_path}/facts"), plan.file_uuids)
+    assert not re.search(r"SortMergeJoin|ShuffledHashJoin", physical(touched))
+    assert [tuple(r) for r in touched.collect()] == [("known", 1.0)]
+
+
 def test_pipeline_plans_stay_in_the_jvm(spark, small):
     for df in (jobs.usage_match(spark, small), jobs.monthly_upsert(spark, small),
                ingest.multi_feed_ingest(spark, small), jobs.contract_volume_report(spark, small),
