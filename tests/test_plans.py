@@ -38,6 +38,11 @@ def test_monthly_table_is_filtered_where_it_lies(spark, tmp_path):
     assert [tuple(r) for r in touched.collect()] == [("known", 1.0)]
 
 
+def test_usage_stays_in_place_when_terms_are_matched(spark, small):
+    plan = physical(Settlement(spark, small).matched)
+    assert "BroadcastHashJoin" in plan and not re.search(r"SortMergeJoin|ShuffledHashJoin", plan)
+
+
 def test_pipeline_plans_stay_in_the_jvm(spark, small):
     for df in (jobs.usage_match(spark, small), jobs.monthly_upsert(spark, small),
                ingest.multi_feed_ingest(spark, small), jobs.contract_volume_report(spark, small),
