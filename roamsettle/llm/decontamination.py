@@ -21,6 +21,7 @@ from roamsettle.sources.tables import broadcast_if_small
 SEED_WORDS = 5              # words that a seed compares; fewer if a short item has fewer equal ones
 OVERLAP_WORDS = 13          # words looked at around a hit; a shorter item counts whole
 EQUAL_PERCENT = 75          # of these must be equal
+STRETCH_WORDS = 1000        # words of a document whose seeds are made at a time
 BROADCAST_SEEDS = 2_000_000  # up to so many benchmark seeds are sent to all tasks
 # Document ids (8 bytes each) that are sent to all tasks; more are joined with a shuffle.
 BROADCAST_IDS = 4_000_000
@@ -50,8 +51,9 @@ def _words(text: Column) -> Column:
 
 def _seeds(words: Column, chosen: list[tuple[int, ...]]) -> Column:
     """Hashes of the words under each mask, one mask after the other; element i
-    of a mask's part starts at word i."""
-    starts = F.when(F.size(words) > 0, F.sequence(F.lit(0), F.size(words) - 1)).otherwise(F.array().cast("array<int>"))
+    of a mask's part starts at word i. None start behind ``STRETCH_WORDS``."""
+    last = F.least(F.size(words), F.lit(STRETCH_WORDS)) - 1
+    starts = F.when(F.size(words) > 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
 
     def masked(mask: tuple[int, ...]) -> Column:
         return F.transform(starts, lambda i: F.xxhash64(F.lit(sum(1 << k for k in mask)), *[F.get(words, i + k) for k in mask]))
@@ -65,14 +67,21 @@ def _run(words: Column) -> Column:
 
 
 def _seeded(rows: DataFrame, name: str, seeds: Column) -> DataFrame:
-    """One row per seed, made by ``seeds`` from the hashed ``words``: the text's
-    identifier, the seed and where it starts."""
+    """One row per seed, made by ``seeds`` from the hashed ``words`` and the
+    ``run`` of the text: its identifier, the seed and where it starts.
+
+    A text is taken in stretches, so that the memory for its seeds doesn't grow
+    with its length. Each reaches into the next by what a mask may cover.
+    """
     hashed = rows.select(name, F.transform(_words(F.col("text")), lambda w: F.xxhash64(w)).alias("words"))
-    # The outer form keeps the optimizer from testing the array before making it, word by word.
-    return (hashed.select(name, F.size("words").alias("n"), seeds.alias("seeds"))
-            .select(name, "n", F.posexplode_outer("seeds").alias("place", "seed"))
+    firsts = F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(STRETCH_WORDS))
+    # The outer forms keep the optimizer from testing the arrays before making them, word by word.
+    stretches = hashed.select(name, _run(F.col("words")).alias("run"), F.posexplode_outer(F.transform(
+        firsts, lambda first: F.slice("words", first + 1, STRETCH_WORDS + OVERLAP_WORDS))).alias("stretch", "words"))
+    return (stretches.select(name, "stretch", F.least(F.size("words"), F.lit(STRETCH_WORDS)).alias("n"), seeds.alias("seeds"))
+            .select(name, "stretch", "n", F.posexplode_outer("seeds").alias("place", "seed"))
             .where("seed is not null")
-            .select(name, "seed", F.expr("place % greatest(n, 1)").alias("start")))
+            .select(name, "seed", (F.col("stretch") * STRETCH_WORDS + F.expr("place % greatest(n, 1)")).alias("start")))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -93,7 +102,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     lengths = sorted(row[0] for row in items.select(_run(_words(F.col("text")))).distinct().collect() if row[0]) or [OVERLAP_WORDS]
     by_length = F.lit(None).cast("array<bigint>")
     for length in lengths:
-        by_length = F.when(_run(words) == length, _seeds(words, masks(length))).otherwise(by_length)
+        by_length = F.when(F.col("run") == length, _seeds(words, masks(length))).otherwise(by_length)
     known = _seeded(items, "item_id", by_length).withColumnRenamed("start", "item_start").distinct()
     every = sorted({mask for length in lengths for mask in masks(length)})
     hits = (_seeded(docs, "doc_id", _seeds(words, every)).join(broadcast_if_small(known, BROADCAST_SEEDS), "seed")

@@ -210,6 +210,16 @@ def test_short_items_and_scattered_replacements_are_found(spark):
     assert {(r.doc_id, r.item_id, r.equal_words) for r in found.collect()} == expected
 
 
+def test_passages_across_stretches_of_long_texts(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "STRETCH_WORDS", 20)
+    item = [f"w{k}" for k in range(50)]
+    docs = [(start * 100 + before, " ".join(["before"] * before + item[start:start + 13] + ["after"] * 30))
+            for start in (0, 13, 19, 37) for before in range(0, 41, 4)]
+    found = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                                       spark.createDataFrame([(7, " ".join(item))], "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, r.equal_words) for r in found.collect()) == [(i, 7, 13) for i, _ in docs]
+
+
 def test_url_rules(spark):
     rules = [("net/", "block"), ("example.net/en/", "allow"), ("org/fr/", "allow")]
     urls = {"http://a.net/x": "net/", "http://A.Example.NET/en/1?q=/": "example.net/en/", "http://badnet/": None, None: None,
